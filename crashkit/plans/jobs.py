@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashkit.plans import profiles as pr
 from crashkit.plans import questions as q
 from crashkit.sources.tables import CrashTables
 
@@ -73,3 +74,85 @@ def eligible_units(spark: SparkSession, folder: str) -> DataFrame:
 def top_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return q.speeding_pipeline(t.units, t.persons, t.charges)["top_speeding_makes"]
+
+
+# Profiles ---------------------------------------------------------------
+
+
+def fatalities_by_county_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.fatalities_by_county_month(t.persons, t.crashes)
+
+
+def injury_severity_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.injury_severity_by_body_style(t.persons, t.units)
+
+
+def motorcycle_helmet_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.motorcycle_helmet_outcomes(t.persons, t.units)
+
+
+def alcohol_positive_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.alcohol_positive_by_age_band(_t(spark, folder).persons)
+
+
+def unlicensed_driver_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.unlicensed_driver_share_by_state(_t(spark, folder).persons)
+
+
+def speeding_charge_rate_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.speeding_charge_rate_by_make(t.units, t.charges)
+
+
+def crash_condition_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.crash_condition_cube(_t(spark, folder).crashes)
+
+
+def county_city_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.county_city_rollup(t.crashes, t.persons)
+
+
+def age_gender_injury_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.age_gender_injury_pivot(_t(spark, folder).persons)
+
+
+def driver_age_quartiles_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.driver_age_quartiles_by_severity(_t(spark, folder).persons)
+
+
+def restricted_drivers_charged(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.restricted_drivers_charged(t.restrictions, t.charges)
+
+
+def commercial_endorsements_heavy_units(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.commercial_endorsements_heavy_units(t.endorsements, t.units)
+
+
+def units_per_crash_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.units_per_crash_histogram(t.units, t.persons)
+
+
+def unit_driver_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.unit_driver_count_check(t.units, t.persons)
+
+
+def top_contributing_factors_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.top_contributing_factors_by_body_style(_t(spark, folder).units)
+
+
+def vehicle_age_at_crash(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.vehicle_age_at_crash(t.units, t.crashes)
+
+
+def speed_limit_fatality_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.speed_limit_fatality_rate(t.crashes, t.persons)
