@@ -30,11 +30,15 @@ def exact_quantiles(
     value: str,
     quantiles: dict[str, float],
     count_name: str = "n",
+    extra: dict[str, object] | None = None,
 ) -> DataFrame:
     """One row per ``group``: ``count_name`` (non-NULL values) and one column
     per entry of ``quantiles`` (name -> q) holding the exact q-quantile.
 
     NULL values are ignored; a group with none of its values set is absent.
+    ``extra`` maps further output names to functions ``(value, count) ->
+    aggregate Column`` evaluated over the histogram rows, e.g. the maximum or
+    the number of values above a limit.
     """
     hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -44,4 +48,6 @@ def exact_quantiles(
     for name, q in quantiles.items():
         target = _ceil_div("_n", q)
         aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
+    for name, fn in (extra or {}).items():
+        aggs.append(fn(F.col(value), F.col("_c")).alias(name))
     return hist.groupBy(*group).agg(*aggs)

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashkit.plans import places as pl
 from crashkit.plans import profiles as pr
 from crashkit.plans import questions as q
+from crashkit.plans import timeline as tl
 from crashkit.sources.tables import CrashTables
 
 
@@ -156,3 +158,55 @@ def vehicle_age_at_crash(spark: SparkSession, folder: str) -> DataFrame:
 def speed_limit_fatality_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return pr.speed_limit_fatality_rate(t.crashes, t.persons)
+
+
+# Time -------------------------------------------------------------------
+
+
+def daily_crash_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return tl.daily_crash_counts(t.crashes, t.persons)
+
+
+def rolling_28_day_fatal_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return tl.rolling_28_day_fatal_crashes(t.crashes, t.persons)
+
+
+def hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return tl.hour_of_week_profile(t.crashes, t.persons)
+
+
+def year_over_year_county_fatalities(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return tl.year_over_year_county_fatalities(t.crashes, t.persons)
+
+
+def county_fatality_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return tl.county_fatality_rank_by_year(t.crashes, t.persons)
+
+
+def report_lag_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    return tl.report_lag_by_county(_t(spark, folder).crashes)
+
+
+def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return tl.approx_report_lag_quantiles(_t(spark, folder).crashes)
+
+
+# Places -----------------------------------------------------------------
+
+
+def crash_grid_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pl.crash_grid_hotspots(t.crashes, t.persons)
+
+
+def crash_location_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return pl.crash_location_kmeans(_t(spark, folder).crashes)
+
+
+def county_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return pl.county_stratified_sample(_t(spark, folder).crashes)
