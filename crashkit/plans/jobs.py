@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crashkit.plans import places as pl
 from crashkit.plans import profiles as pr
 from crashkit.plans import questions as q
+from crashkit.plans import texts as tx
 from crashkit.plans import timeline as tl
+from crashkit.plans import vehicles as vh
 from crashkit.sources.tables import CrashTables
 
 
@@ -210,3 +212,50 @@ def crash_location_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 def county_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     return pl.county_stratified_sample(_t(spark, folder).crashes)
+
+
+# Text -------------------------------------------------------------------
+
+
+def charge_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.charge_category_counts(_t(spark, folder).charges)
+
+
+def charge_text_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.charge_text_variants(_t(spark, folder).charges)
+
+
+def zip_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.zip_normalize(_t(spark, folder).persons)
+
+
+def damaged_property_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.damaged_property_terms(_t(spark, folder).damages)
+
+
+def narrative_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.narrative_keyword_counts(_t(spark, folder).crashes)
+
+
+def approx_top_charge_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.approx_top_charge_texts(_t(spark, folder).charges)
+
+
+# Vehicles ---------------------------------------------------------------
+
+
+def vin_make_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return vh.vin_make_conflicts(_t(spark, folder).units)
+
+
+def repeat_vin_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return vh.repeat_vin_crashes(t.units, t.crashes)
+
+
+def vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:
+    return vh.vin_crash_components(_t(spark, folder).units)
+
+
+def approx_distinct_vins_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return vh.approx_distinct_vins_by_make(_t(spark, folder).units)
