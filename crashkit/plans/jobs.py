@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashkit.plans import current as cu
 from crashkit.plans import places as pl
 from crashkit.plans import profiles as pr
+from crashkit.plans import quality as qa
 from crashkit.plans import questions as q
 from crashkit.plans import texts as tx
 from crashkit.plans import timeline as tl
 from crashkit.plans import vehicles as vh
+from crashkit.session import work_folder
 from crashkit.sources.tables import CrashTables
 
 
@@ -259,3 +262,46 @@ def vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_vins_by_make(spark: SparkSession, folder: str) -> DataFrame:
     return vh.approx_distinct_vins_by_make(_t(spark, folder).units)
+
+
+# Curated tables and quality checks ---------------------------------------
+# These write tables; without an explicit location they go to a new folder
+# below the session's checkpoint (or warehouse) folder.
+
+
+def _all(t: CrashTables, names: list[str]) -> dict[str, DataFrame]:
+    return {n: t.table(n) for n in names}
+
+
+def exact_repeat_removal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return qa.exact_repeat_removal(_all(t, qa.CRASH_TABLES), output or work_folder(spark, "exact_repeat_removal"))
+
+
+def orphan_row_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return qa.orphan_row_check(_all(t, qa.CRASH_TABLES), output or work_folder(spark, "orphan_row_check"))
+
+
+def domain_rule_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    tables = _all(t, ["crashes", "units", "persons"])
+    return qa.domain_rule_quarantine(tables, output or work_folder(spark, "domain_rule_quarantine"))
+
+
+def crash_summary_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return qa.crash_summary_table(
+        t.crashes, t.units, t.persons, t.charges, t.damages, output or work_folder(spark, "crash_summary_table")
+    )
+
+
+def crash_correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.crash_correction_audit(_t(spark, folder).crashes)
+
+
+def crash_current_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, days_per_merge: int = 31
+) -> DataFrame:
+    table = output or work_folder(spark, "crash_current_upsert")
+    return cu.crash_current_upsert(_t(spark, folder).crashes, table, days_per_merge)

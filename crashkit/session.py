@@ -54,14 +54,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """Where jobs write their tables when the caller names no location: below
+    the checkpoint folder, else below the session's warehouse folder (both
+    are locations the cluster configuration names)."""
+    try:
+        return checkpoint_root(spark)
+    except ValueError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``sparkContext.checkpoint`` writes below the shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir()
+    root = work_root(spark)
+    spark.sparkContext.setCheckpointDir(f"{root}/crashkit/_rdd_checkpoints")
     return root
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/crashkit/{job}/{uuid.uuid4().hex}"
+    return f"{work_root(spark)}/crashkit/{job}/{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (for
+    example a superseded snapshot), through Hadoop's file system API so it
+    works on any storage the cluster uses."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jpath, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))

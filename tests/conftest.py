@@ -50,10 +50,9 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", str(scratch / "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
