@@ -16,6 +16,7 @@ from crashkit.plans import places as pl
 from crashkit.plans import profiles as pr
 from crashkit.plans import quality as qa
 from crashkit.plans import questions as q
+from crashkit.plans import report as rp
 from crashkit.plans import texts as tx
 from crashkit.plans import timeline as tl
 from crashkit.plans import vehicles as vh
@@ -305,3 +306,13 @@ def crash_current_upsert(
 ) -> DataFrame:
     table = output or work_folder(spark, "crash_current_upsert")
     return cu.crash_current_upsert(_t(spark, folder).crashes, table, days_per_merge)
+
+
+# Report run -------------------------------------------------------------
+
+
+def crash_report_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The eight reports over the extracts of ``folder``, written below
+    ``output`` (a new work folder when not given)."""
+    root = output or work_folder(spark, "crash_report_run")
+    return rp.crash_report_run(spark, rp.extract_paths(folder), rp.report_paths(root))
