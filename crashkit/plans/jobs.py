@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashkit.plans import current as cu
+from crashkit.plans import models as ml
 from crashkit.plans import places as pl
 from crashkit.plans import profiles as pr
 from crashkit.plans import quality as qa
@@ -316,3 +317,18 @@ def crash_report_run(spark: SparkSession, folder: str, output: str | None = None
     ``output`` (a new work folder when not given)."""
     root = output or work_folder(spark, "crash_report_run")
     return rp.crash_report_run(spark, rp.extract_paths(folder), rp.report_paths(root))
+
+
+# Models -----------------------------------------------------------------
+
+
+def injury_severity_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    path = model_path or work_folder(spark, "injury_severity_model")
+    return ml.injury_severity_model(t.persons, t.units, t.crashes, t.charges, path)
+
+
+def fatal_crash_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    path = model_path or work_folder(spark, "fatal_crash_model")
+    return ml.fatal_crash_model(t.crashes, t.units, t.persons, t.charges, path)
