@@ -20,19 +20,24 @@ _IGNORED_MAKES = ["NA", "UNKNOWN"]
 
 def vin_make_conflicts(units: DataFrame) -> DataFrame:
     """Valid VINs recorded with two or more makes (NULL, ``NA`` and
-    ``UNKNOWN`` makes ignored), with the makes and their crash count."""
+    ``UNKNOWN`` makes ignored), with the makes and their crash count.
+
+    Makes are reduced to distinct (VIN, make) pairs and crashes to distinct
+    (VIN, crash) pairs before grouping by VIN, so a vehicle seen in very many
+    crashes never gathers more than its distinct makes in one place."""
     make = clean_make()
-    usable = F.when(make.isNotNull() & ~make.isin(*_IGNORED_MAKES), make)
-    per_crash = (
-        units.where(valid_vin())
-        .groupBy("VIN", "CRASH_ID")
-        .agg(F.collect_set(usable).alias("_m"))
-    )
-    per_vin = per_crash.groupBy("VIN").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_m")))).alias("makes"),
-        F.count(F.lit(1)).alias("crashes"),
+    vins = units.where(valid_vin())
+    makes = (
+        vins.select("VIN", make.alias("make"))
+        .where(F.col("make").isNotNull() & ~F.col("make").isin(*_IGNORED_MAKES))
+        .distinct()
+        .groupBy("VIN")
+        .agg(F.array_sort(F.collect_list("make")).alias("makes"))
+        .where(F.size("makes") >= 2)
     )
-    return per_vin.where(F.size("makes") >= 2)
+    crashes = vins.select("VIN", "CRASH_ID").distinct().join(makes.select("VIN"), "VIN", "left_semi")
+    per_vin = crashes.groupBy("VIN").agg(F.count(F.lit(1)).alias("crashes"))
+    return makes.join(per_vin, "VIN").select("VIN", "makes", "crashes")
 
 
 VIN_MAKE_CONFLICTS_SQL = """
