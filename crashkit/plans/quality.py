@@ -226,8 +226,11 @@ AUDITED_COLUMNS = sorted(
 def crash_correction_audit(crashes: DataFrame) -> DataFrame:
     """Every corrected report version (above the crash's lowest version) with
     the sorted names of the columns that differ from the next lower version
-    present; NULL equals NULL. Repeats count once."""
-    versions = crashes.distinct()
+    present; NULL equals NULL. Repeats count once.
+
+    Rows are shuffled once, by crash: removing repeats and comparing with
+    the previous version both work within that partitioning."""
+    versions = crashes.repartition("CRASH_ID").distinct()
     w = Window.partitionBy("CRASH_ID").orderBy("VERSION_NBR")
     prev = {c: F.lag(c).over(w) for c in AUDITED_COLUMNS}
     changed = F.filter(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashkit.functions.text import charge_category, contains_word, normalize_text, zip5
+from crashkit.functions.text import charge_category, normalize_text, zip5
 from crashkit.operators.heavy_hitters import frequent_items
 from crashkit.plans.profiles import CURRENT_CRASHES_SQL, PERSON
 
@@ -98,10 +98,14 @@ NARRATIVE_KEYWORDS = [
 
 
 def matched_terms(text: str, terms: list[str]):
-    """Array of the ``terms`` that occur in ``text`` as whole words."""
-    return F.filter(
-        F.array(*[F.when(contains_word(text, t), F.lit(t)) for t in terms]), lambda x: x.isNotNull()
-    )
+    """Array of the ``terms`` (upper-case words) that occur in ``text`` as
+    whole words, ignoring case.
+
+    The text is cut once into its maximal runs of letters; a term matches
+    when one of those words, upper-cased, equals it. One pass over each text
+    instead of one regular-expression search per term."""
+    words = F.split(F.upper(F.col(text)), r"[^\p{L}]+")
+    return F.array_intersect(F.array(*[F.lit(t) for t in terms]), words)
 
 
 def _all_terms(df: DataFrame, terms: list[str], name: str) -> DataFrame:
@@ -122,10 +126,6 @@ def damaged_property_terms(damages: DataFrame, terms: list[str] = PROPERTY_TERMS
     )
 
 
-def _word_sql(col: str, term: str) -> str:
-    return f"regexp_matches({col}, '(?i)(^|[^\\p{{L}}])' || '{term}' || '([^\\p{{L}}]|$)')"
-
-
 DAMAGED_PROPERTY_TERMS_SQL = "WITH t AS (SELECT * FROM (VALUES {vals}) v(term))\n".format(
     vals=", ".join(f"('{t}')" for t in PROPERTY_TERMS)
 ) + """SELECT t.term, COUNT(d.CRASH_ID) AS rows, COUNT(DISTINCT d.CRASH_ID) AS crashes

@@ -18,7 +18,7 @@ from crashkit.functions.domain import is_alcohol_positive
 from crashkit.operators.quantiles import exact_quantiles
 from crashkit.operators.ranking import competition_rank
 from crashkit.operators.versions import current_crashes
-from crashkit.plans.profiles import CURRENT_CRASHES_SQL, PERSON, killed_per_crash
+from crashkit.plans.profiles import CURRENT_CRASHES_SQL, killed_per_crash
 
 KILLED_PER_CRASH_SQL = """SELECT CRASH_ID, COUNT(*) AS killed FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR
   FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED') GROUP BY 1"""
@@ -214,6 +214,7 @@ def report_lag_by_county(crashes: DataFrame) -> DataFrame:
             "max_hours": lambda v, c: F.max(v),
             "late_crashes": lambda v, c: F.coalesce(F.sum(F.when(v > LATE_HOURS, c)), F.lit(0)).cast("bigint"),
         },
+        spread=True,
     )
     return q.select("CNTY_NAME", "crashes", "p50_hours", "p90_hours", "max_hours", "late_crashes")
 
