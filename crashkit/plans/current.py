@@ -7,8 +7,8 @@ nothing), a late-arriving lower version never replaces a higher one, and any
 cut of the arrivals into batches gives the same final table.
 
 Storage: ``<table>/snapshots/<n>`` holds successive versions of the table
-and ``<table>/_progress/<n>`` a one-row record naming the snapshot and the
-last batch it includes. A snapshot is written completely before its progress
+and ``<table>/_progress/<n>.json`` a one-line record naming the snapshot and
+the last batch it includes (written to a temporary name, then renamed). A snapshot is written completely before its progress
 record, so after a stop the newest record names a complete snapshot and the
 run resumes with the first batch after it.
 """
@@ -16,20 +16,33 @@ run resumes with the first batch after it.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashkit.operators.versions import current_crashes
-from crashkit.session import path_exists, remove_own_folder
+from crashkit.session import path_exists, remove_own_folder, write_small_file
 
 PROGRESS_SCHEMA = "seq long, snapshot string, through string"
 
 
 def merge_current(current: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-    """The current table after merging ``arrivals`` (crash report rows)."""
-    rows = arrivals if current is None else current.unionByName(arrivals.select(*current.columns))
-    return current_crashes(rows)
+    """The current table after merging ``arrivals`` (crash report rows).
+
+    Only crashes named by the arrivals can change. Their ids split the
+    table: rows of other crashes are copied through a map-only anti-join
+    (the id set is small per batch, so Spark broadcasts it when it is under
+    the size threshold, and falls back to a shuffle join when not), and only
+    the named crashes are regrouped with the arrivals."""
+    if current is None:
+        return current_crashes(arrivals)
+    arrivals = arrivals.select(*current.columns)
+    named = arrivals.select("CRASH_ID").distinct()
+    untouched = current.join(named, "CRASH_ID", "left_anti")
+    touched = current.join(named, "CRASH_ID", "left_semi")
+    return untouched.unionByName(current_crashes(touched.unionByName(arrivals)).select(*current.columns))
 
 
 class CurrentCrashTable:
@@ -46,7 +59,7 @@ class CurrentCrashTable:
         folder = f"{self.path}/_progress"
         if not path_exists(self.spark, folder):
             return []
-        rows = self.spark.read.schema(PROGRESS_SCHEMA).json(f"{folder}/*").collect()
+        rows = self.spark.read.schema(PROGRESS_SCHEMA).json(f"{folder}/*.json").collect()
         return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
 
     def last(self) -> dict | None:
@@ -73,8 +86,8 @@ class CurrentCrashTable:
         snapshot = f"{self.path}/snapshots/{seq:08d}"
         current = None if last is None else self.spark.read.parquet(last["snapshot"])
         merge_current(current, arrivals).write.mode("overwrite").parquet(snapshot)
-        record = self.spark.createDataFrame([(seq, snapshot, through)], PROGRESS_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_progress/{seq:08d}")
+        record = json.dumps({"seq": seq, "snapshot": snapshot, "through": through})
+        write_small_file(self.spark, f"{self.path}/_progress/{seq:08d}.json", record + "\n")
         if last is not None and last["snapshot"] in self._made:
             remove_own_folder(self.spark, last["snapshot"])
         self._made.append(snapshot)
@@ -100,6 +113,8 @@ def crash_current_upsert(
     """
     spark = crashes.sparkSession
     table = CurrentCrashTable(spark, table_path)
+    # Every batch re-reads the arrivals; keep them close while the run lasts.
+    crashes = crashes.persist(StorageLevel.MEMORY_AND_DISK)
     day = F.date_format(F.to_utc_timestamp("REPORTED_TS", spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd")
     done = table.applied_through()
     days = [d for d in _batch_keys(crashes, day) if done is None or d > done]
@@ -111,5 +126,6 @@ def crash_current_upsert(
         table.merge(batch, chunk[-1])
     result = table.read()
     if result is None:
-        return current_crashes(crashes.limit(0))
+        result = current_crashes(crashes.limit(0))
+    crashes.unpersist()
     return result

@@ -93,3 +93,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through Hadoop's file system API: to a
+    temporary name first, then renamed into place."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    final = jvm.org.apache.hadoop.fs.Path(path)
+    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    fs = final.getFileSystem(conf)
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    fs.delete(final, False)
+    fs.rename(tmp, final)
