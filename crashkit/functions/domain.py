@@ -66,8 +66,19 @@ def clean_make(make: Column | str = "VEH_MAKE_ID") -> Column:
 
 
 def as_utc_date(ts: Column | str) -> Column:
-    """Calendar date of a timestamp; sessions run in UTC (see crashkit.session)."""
-    return F.to_date(_c(ts))
+    """UTC calendar date of a timestamp, computed from epoch seconds so it
+    never depends on the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """UTC hour of day (0 to 23) of a timestamp."""
+    return F.pmod(F.floor(F.unix_seconds(_c(ts)) / 3600), F.lit(24)).cast("int")
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour holding a timestamp (an instant, zone-free)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_c(ts)) / 3600) * 3600)
 
 
 def null_safe_count(flag: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashkit.functions.domain import as_utc_date
 from crashkit.operators.versions import current_crashes
 from crashkit.session import path_exists, remove_own_folder, write_small_file
 
@@ -115,7 +116,7 @@ def crash_current_upsert(
     table = CurrentCrashTable(spark, table_path)
     # Every batch re-reads the arrivals; keep them close while the run lasts.
     crashes = crashes.persist(StorageLevel.MEMORY_AND_DISK)
-    day = F.date_format(F.to_utc_timestamp("REPORTED_TS", spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd")
+    day = F.date_format(as_utc_date("REPORTED_TS"), "yyyy-MM-dd")
     done = table.applied_through()
     days = [d for d in _batch_keys(crashes, day) if done is None or d > done]
     for i in range(0, len(days), days_per_merge):

@@ -18,7 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashkit.functions.domain import SEVERE_SEVERITIES, age_band, is_alcohol_positive, is_killed
+from crashkit.functions.domain import (
+    SEVERE_SEVERITIES,
+    age_band,
+    as_utc_date,
+    is_alcohol_positive,
+    is_killed,
+    utc_hour,
+)
 from crashkit.operators.versions import current_crashes
 from crashkit.plans.profiles import PERSON, UNIT
 
@@ -108,7 +115,7 @@ def person_features(persons: DataFrame, units: DataFrame, crashes: DataFrame, ch
         _text("RPT_SPEED_LIMIT").alias("speed"),
         _text("LIGHT_COND_ID").alias("LIGHT_COND_ID"),
         _text("WTHR_COND_ID").alias("WTHR_COND_ID"),
-        _text(F.hour("CRASH_TS")).alias("hour"),
+        _text(utc_hour("CRASH_TS")).alias("hour"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in PERSON_NUMERIC],
     )
 
@@ -173,8 +180,8 @@ def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame, cha
         _text("RPT_SPEED_LIMIT").alias("speed"),
         _text("LIGHT_COND_ID").alias("LIGHT_COND_ID"),
         _text("WTHR_COND_ID").alias("WTHR_COND_ID"),
-        _text(F.hour("CRASH_TS")).alias("hour"),
-        _text(F.dayofweek("CRASH_TS")).alias("weekday"),
+        _text(utc_hour("CRASH_TS")).alias("hour"),
+        _text(F.dayofweek(as_utc_date("CRASH_TS"))).alias("weekday"),
         *[F.log1p(F.coalesce(F.col(n), F.lit(0)).cast("double")).alias(n) for n in CRASH_NUMERIC],
     )
 

@@ -25,6 +25,7 @@ from crashkit.functions.domain import (
     MOTORCYCLE_BODY_STYLES,
     UNLICENSED_TYPES,
     age_band,
+    as_utc_date,
     clean_make,
     is_alcohol_positive,
     is_driver,
@@ -74,7 +75,7 @@ def fatalities_by_county_month(persons: DataFrame, crashes: DataFrame) -> DataFr
     cur = current_crashes(crashes, ["CNTY_NAME", "CRASH_TS"])
     per_crash = killed_per_crash(persons).join(cur, "CRASH_ID")
     return (
-        per_crash.withColumn("month", F.trunc(F.to_date("CRASH_TS"), "month"))
+        per_crash.withColumn("month", F.trunc(as_utc_date("CRASH_TS"), "month"))
         .groupBy("CNTY_NAME", "month")
         .agg(F.sum("killed").alias("killed"), F.count(F.lit(1)).alias("fatal_crashes"))
     )
@@ -425,7 +426,7 @@ def vehicle_age_at_crash(units: DataFrame, crashes: DataFrame) -> DataFrame:
     average and maximum. Model years outside 1900 to crash year + 1 and units
     without a crash report are left out."""
     u = distinct_units(units, ["VEH_BODY_STYL_ID", "VEH_MOD_YEAR"])
-    cur = current_crashes(crashes, ["CRASH_TS"]).select("CRASH_ID", F.year("CRASH_TS").alias("_year"))
+    cur = current_crashes(crashes, ["CRASH_TS"]).select("CRASH_ID", F.year(as_utc_date("CRASH_TS")).alias("_year"))
     aged = (
         u.join(cur, "CRASH_ID")
         .where(F.col("VEH_MOD_YEAR").between(F.lit(1900), F.col("_year") + 1))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashkit.functions.domain import is_alcohol_positive
+from crashkit.functions.domain import as_utc_date, is_alcohol_positive, utc_hour
 from crashkit.operators.quantiles import exact_quantiles
 from crashkit.operators.ranking import competition_rank
 from crashkit.operators.versions import current_crashes
@@ -39,7 +39,7 @@ def daily_crash_counts(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     the last crash day included."""
     daily = (
         _placed(crashes, persons, ["CRASH_TS"])
-        .groupBy(F.to_date("CRASH_TS").alias("day"))
+        .groupBy(as_utc_date("CRASH_TS").alias("day"))
         .agg(F.count(F.lit(1)).alias("crashes"), F.sum("killed").alias("killed"))
     )
     calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
@@ -67,7 +67,7 @@ def rolling_28_day_fatal_crashes(crashes: DataFrame, persons: DataFrame, days: i
     fatal = killed_per_crash(persons).select("CRASH_ID").join(
         current_crashes(crashes, ["CNTY_NAME", "CRASH_TS"]), "CRASH_ID"
     )
-    per_day = fatal.groupBy("CNTY_NAME", F.to_date("CRASH_TS").alias("day")).agg(
+    per_day = fatal.groupBy("CNTY_NAME", as_utc_date("CRASH_TS").alias("day")).agg(
         F.count(F.lit(1)).alias("fatal_crashes")
     )
     w = Window.partitionBy("CNTY_NAME").orderBy(F.col("_d")).rangeBetween(-(days - 1), 0)
@@ -93,12 +93,12 @@ def hour_of_week_profile(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     had a positive alcohol test; all 168 cells appear."""
     positive = persons.where(is_alcohol_positive()).select("CRASH_ID").distinct().withColumn("_a", F.lit(1))
     cur = current_crashes(crashes, ["CRASH_TS"])
-    ts = F.col("CRASH_TS")
+    day = as_utc_date("CRASH_TS")
     cells = (
         cur.join(positive, "CRASH_ID", "left")
         .groupBy(
-            ((F.dayofweek(ts) + 5) % 7 + 1).cast("int").alias("weekday"),
-            F.hour(ts).cast("int").alias("hour"),
+            ((F.dayofweek(day) + 5) % 7 + 1).cast("int").alias("weekday"),
+            utc_hour("CRASH_TS").alias("hour"),
         )
         .agg(F.count(F.lit(1)).alias("crashes"), F.count("_a").alias("alcohol_crashes"))
     )
@@ -134,7 +134,7 @@ def county_year_killed(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     have crashes only."""
     return (
         _placed(crashes, persons, ["CNTY_NAME", "CRASH_TS"])
-        .groupBy("CNTY_NAME", F.year("CRASH_TS").cast("int").alias("year"))
+        .groupBy("CNTY_NAME", F.year(as_utc_date("CRASH_TS")).cast("int").alias("year"))
         .agg(F.sum("killed").cast("bigint").alias("killed"))
     )
 

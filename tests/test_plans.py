@@ -68,3 +68,21 @@ def test_repartitioned_inputs_give_the_same_answers(spark, odd):
         a = rows_of_spark(build(units, persons, charges))
         b = rows_of_spark(build(shuffled["units"], shuffled["persons"], shuffled["charges"]))
         assert_same_rows(b, a)
+
+
+def test_calendar_fields_are_utc_in_any_session_zone(spark, odd):
+    from crashkit.plans import timeline as tl
+    from conftest import rows_of_sql
+
+    cases = [
+        (jobs.hour_of_week_profile, tl.HOUR_OF_WEEK_PROFILE_SQL),
+        (jobs.daily_crash_counts, tl.DAILY_CRASH_COUNTS_SQL),
+        (jobs.fatalities_by_county_month, pr.FATALITIES_BY_COUNTY_MONTH_SQL),
+        (jobs.year_over_year_county_fatalities, tl.YEAR_OVER_YEAR_COUNTY_FATALITIES_SQL),
+    ]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for job, sql in cases:
+            assert_same_rows(rows_of_spark(job(spark, odd)), rows_of_sql(odd, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
