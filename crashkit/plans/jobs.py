@@ -332,3 +332,16 @@ def fatal_crash_model(spark: SparkSession, folder: str, model_path: str | None =
     t = _t(spark, folder)
     path = model_path or work_folder(spark, "fatal_crash_model")
     return ml.fatal_crash_model(t.crashes, t.units, t.persons, t.charges, path)
+
+
+# Further reports --------------------------------------------------------
+
+
+def injury_make_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return q.injury_make_ranking(t.units, t.persons)
+
+
+def charged_units_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return pr.charged_units_by_body_style(t.units, t.charges)

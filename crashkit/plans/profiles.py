@@ -472,3 +472,23 @@ SELECT CASE WHEN c.RPT_SPEED_LIMIT BETWEEN 5 AND 85 THEN c.RPT_SPEED_LIMIT END A
   COUNT(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') / COUNT(*) AS killed_rate
 FROM p JOIN cur c ON c.CRASH_ID = p.CRASH_ID GROUP BY 1
 """
+
+
+def charged_units_by_body_style(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per body style, units (each once) and how many drew at least one
+    charge against anyone in them, with the share."""
+    u = distinct_units(units, ["VEH_BODY_STYL_ID"])
+    charged = charges.select(*UNIT).distinct().withColumn("_c", F.lit(1))
+    out = u.join(charged, UNIT, "left").groupBy("VEH_BODY_STYL_ID").agg(
+        F.count(F.lit(1)).alias("units"), F.count("_c").alias("charged_units")
+    )
+    return out.withColumn("charged_share", F.col("charged_units").cast("double") / F.col("units"))
+
+
+CHARGED_UNITS_BY_BODY_STYLE_SQL = """
+WITH u AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_BODY_STYL_ID FROM units),
+c AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM charges)
+SELECT VEH_BODY_STYL_ID, COUNT(*) AS units, COUNT(c.CRASH_ID) AS charged_units,
+  COUNT(c.CRASH_ID) / COUNT(*) AS charged_share
+FROM u LEFT JOIN c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR GROUP BY 1
+"""

@@ -16,7 +16,7 @@ like the extracts; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashkit.operators.pairs import pair_counts, side_counts, total_pairs
@@ -292,3 +292,24 @@ def speeding_pipeline(units: DataFrame, persons: DataFrame, charges: DataFrame)
         "eligible_units": eligible,
         "top_speeding_makes": makes,
     }
+
+
+def injury_make_ranking(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Every make ranked by (unit, injured-or-killed person) pairs of the
+    same crash, with its position (1 = most; ties broken by make, NULL
+    last), so a report can show any band of positions."""
+    hurt = persons.where(F.col("PRSN_INJRY_SEV_ID").contains("INJURY") | (F.col("PRSN_INJRY_SEV_ID") == "KILLED"))
+    counts = pair_counts(units, hurt, ["CRASH_ID"], ["VEH_MAKE_ID"], name="number_of_injuries_and_death")
+    order = Window.orderBy(F.col("number_of_injuries_and_death").desc(), F.col("VEH_MAKE_ID").asc_nulls_last())
+    return counts.select(
+        F.row_number().over(order).alias("position"), "VEH_MAKE_ID", "number_of_injuries_and_death"
+    )
+
+
+INJURY_MAKE_RANKING_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, u.VEH_MAKE_ID ASC NULLS LAST) AS position,
+  u.VEH_MAKE_ID, COUNT(*) AS number_of_injuries_and_death
+FROM units u JOIN persons p ON u.CRASH_ID = p.CRASH_ID
+WHERE p.PRSN_INJRY_SEV_ID LIKE '%INJURY%' OR p.PRSN_INJRY_SEV_ID = 'KILLED'
+GROUP BY u.VEH_MAKE_ID
+"""

@@ -26,6 +26,7 @@ CASES = [
     (jobs.top_contributing_factors_by_body_style, pr.TOP_CONTRIBUTING_FACTORS_BY_BODY_STYLE_SQL),
     (jobs.vehicle_age_at_crash, pr.VEHICLE_AGE_AT_CRASH_SQL),
     (jobs.speed_limit_fatality_rate, pr.SPEED_LIMIT_FATALITY_RATE_SQL),
+    (jobs.charged_units_by_body_style, pr.CHARGED_UNITS_BY_BODY_STYLE_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (jobs.top_vehicle_colours, q.TOP_VEHICLE_COLOURS_SQL, False),
     (jobs.eligible_units, q.ELIGIBLE_UNITS_SQL, False),
     (jobs.top_speeding_makes, q.TOP_SPEEDING_MAKES_SQL, True),
+    (jobs.injury_make_ranking, q.INJURY_MAKE_RANKING_SQL, False),
 ]
 
 
