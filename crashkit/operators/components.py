@@ -1,18 +1,15 @@
-"""Connected components of a bipartite graph by minimum-label propagation.
-
-Nodes on the left (e.g. crashes) are linked through shared nodes on the
-right (e.g. vehicle ids). Every left node starts with its own id as label;
-each round a right node takes the least label among its left neighbours and
-every left node takes the least label among its right neighbours. Labels only
-decrease, and once no label changes each left node holds the smallest id of
-its component. The rounds needed grow with the component diameter, not the
-data size.
-
-Every round is a pair of equi-joins and map-side combined ``min``
-aggregations, so a right node shared by very many left nodes (a hot key)
-becomes one partial minimum per task before the shuffle. Each round's labels
-are checkpointed to the shared checkpoint folder, so the lineage stays short
-and a lost executor costs at most one round.
+"""Connected components by alternating stars.
+
+Edges are rewired until every node points straight at the least id of its
+component. In a large-star step each node hands its larger neighbours to the
+least node around it; in a small-star step it hands over the smaller ones. Both
+keep the graph connected and bring the ends of long chains together, so the
+rounds grow with the logarithm of the longest chain and not with its length.
+The loop ends when a round changes nothing.
+
+Least neighbours come from a map-side combined ``min``, and the hubs that grow
+around them are ordinary skewed join keys, which adaptive execution splits.
+Each round's edges are checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,26 +20,47 @@ from pyspark.sql import functions as F
 from crashkit.session import ensure_checkpoint_dir
 
 
-def min_label_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 1000
-) -> DataFrame:
-    """(``left``, ``component``) for every left node of ``edges``, where the
-    component is the least left id reachable through shared right nodes."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(left, right).distinct().checkpoint()
-    labels = links.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        per_right = links.join(labels, left).groupBy(right).agg(F.min("component").alias("_r"))
-        proposed = links.join(per_right, right).groupBy(left).agg(F.min("_r").alias("_new"))
-        step = (
-            labels.join(proposed, left, "left")
-            .select(left, F.least("component", F.coalesce("_new", "component")).alias("component"),
-                    (F.coalesce("_new", "component") < F.col("component")).alias("_moved"))
-            .checkpoint()
+def _stars(edges: DataFrame) -> DataFrame:
+    """Join every neighbour ``b`` of a node ``a`` to the least node around ``a``."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    return edges.join(least, "a").select("a", "b", F.least("a", "m").alias("m"))
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(``node``, ``component``) for every node of ``edges``: the least id that
+    can be reached from it. Both columns hold ids of one type; rows with a null
+    on either side are ignored, and an edge from a node to itself makes it a
+    component of its own."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = (
+        edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
+        .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    current, seen = links.where("a <> b"), None
+    while True:
+        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _stars(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = _stars(large)
+        current = (
+            small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+            .where("a <> b").distinct().checkpoint()
         )
-        moved = step.where("_moved").limit(1).count()
-        labels = step.select(left, "component")
-        if moved == 0:
+        now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == seen:
             break
-    return labels
+        seen = now
+    return nodes.join(current.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component")
+    )
+
+
+def shared_value_components(links: DataFrame, node: str, shared: str) -> DataFrame:
+    """(``node``, ``component``) where nodes are linked by having a value of
+    ``shared`` in common. Each value links its nodes to the least one of them,
+    so a value that very many nodes share costs one edge for each and no pairs."""
+    rows = links.select(node, shared).distinct()
+    least = rows.groupBy(shared).agg(F.min(node).alias("_least"))
+    return connected_components(rows.join(least, shared), node, "_least").withColumnRenamed("node", node)
