@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashkit.functions.domain import clean_make, valid_vin
-from crashkit.operators.components import min_label_components
+from crashkit.operators.components import shared_value_components
 from crashkit.operators.versions import current_crashes
 from crashkit.plans.profiles import CURRENT_CRASHES_SQL
 
@@ -81,7 +81,7 @@ def vin_crash_components(units: DataFrame) -> DataFrame:
     links = vin_crashes(units)
     shared = links.groupBy("VIN").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("VIN")
     edges = links.join(shared, "VIN", "left_semi")
-    labels = min_label_components(edges, "CRASH_ID", "VIN")
+    labels = shared_value_components(edges, "CRASH_ID", "VIN")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         "CRASH_ID", F.col("component").alias("component_id"), "component_size"
