@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashkit.llm import decontamination, line_dedup, neighbours, packing, quality, sharding, simhash, token_counts, token_files
+from crashkit.llm import decontamination, line_dedup, neighbours, packing, quality, repeats, sharding, simhash, token_counts, token_files
 from crashkit.session import work_folder
 from crashkit.sources.tables import read_table
 
@@ -80,3 +80,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return line_dedup.line_report(read_table(spark, folder, "documents"), threshold=0.8)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of strings of 200 bytes that also start
+    anywhere else."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), length=200).drop("kept")
