@@ -25,12 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from crashkit.llm.batches import text_slices
-from crashkit.session import ensure_checkpoint_dir
+from crashkit.session import ensure_checkpoint_dir, work_folder
 
 ANCHOR_BYTES = 32
 # Bytes of text searched for anchors at once, and bytes indexed in one task.
@@ -79,16 +79,21 @@ def _sorted_suffixes(symbols: np.ndarray, owner: np.ndarray, left: np.ndarray) -
     packed = np.zeros(n, np.int64)
     for k in range(7):
         packed[: n - k] |= np.where(left[: n - k] >= k, symbols[k:], 0) << (9 * (6 - k))
-    order, ahead = np.argsort(packed, kind="stable"), 7
-    changed = np.diff(packed[order], prepend=-1) != 0
-    texts = int(owner[-1]) + 1
-    while not changed.all():
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(changed)
-        behind = np.where(left >= ahead, rank[np.minimum(places + ahead, n - 1)] + texts, owner)
-        both = rank * (n + texts + 1) + behind
-        order, ahead = np.argsort(both, kind="stable"), ahead * 2
-        changed = np.diff(both[order], prepend=-1) != 0
+    texts, ahead = int(owner[-1]) + 1, 7
+    order = np.argsort(packed)
+    starts = np.diff(packed[order], prepend=-1) != 0  # of groups not yet told apart
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(starts, places, 0))
+    while not starts.all():
+        tied = np.flatnonzero(~(starts & np.append(starts[1:], True)))
+        own = order[tied]
+        behind = np.where(left[own] >= ahead, rank[np.minimum(own + ahead, n - 1)] + texts, owner[own])
+        both = rank[own] * (n + texts + 1) + behind
+        again = np.argsort(both)
+        order[tied], both = own[again], both[again]
+        starts[tied] = np.diff(both, prepend=-1) != 0
+        rank[order[tied]] = np.maximum.accumulate(np.where(starts[tied], tied, 0))
+        ahead *= 2
     return order
 
 
@@ -147,67 +152,87 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     """``doc_id, spans``: for every document with repeats, (first, behind last)
     byte places of strings that start anywhere else too. Spans may overlap.
     Ids are unique; rows without one take no part. Null texts are empty."""
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in text_slices(batches, 1):
-            found = [anchor_runs(t.encode("utf-8", "surrogatepass"), length) for t in own]
+            found, digests = [], []
+            for text in own:
+                raw = text.encode("utf-8", "surrogatepass")
+                found.append(anchor_runs(raw, length))
+                ends = zip(found[-1][1].tolist(), (found[-1][1] + found[-1][2] + length - 1).tolist())
+                digests += [xxh64_intdigest(raw[low:high]) - (1 << 63) for low, high in ends]
             keys, firsts, counts = (np.concatenate([f[k] for f in found]) for k in range(3))
             ids = np.repeat(np.array(rows.column(0).to_pylist(), np.int64), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(keys), pa.array(firsts.astype(np.int32)), pa.array(counts.astype(np.int32))],
-                names=["doc_id", "anchor", "first", "strings"],
+                [pa.array(ids), pa.array(keys), pa.array(digests, pa.int64()), pa.array(firsts, pa.int32()), pa.array(counts, pa.int32())],
+                names=["doc_id", "anchor", "digest", "first", "strings"],
             )
 
-    anchors = texts.mapInArrow(find_anchors, "doc_id long, anchor long, first int, strings int")
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = anchors.join(often, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings", "anchor")).alias("places")).checkpoint()
-    n_places = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
-    at = F.broadcast(places) if n_places <= BROADCAST_PLACES else places
-
-    def cut_out(with_bytes: bool):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, own in text_slices(batches, 1):
-                out = []
-                for doc, text, found in zip(rows.column(0).to_pylist(), own, rows.column(2).to_pylist()):
-                    raw = text.encode("utf-8", "surrogatepass")
-                    for p in found:
-                        stretch = raw[p["first"] : p["first"] + p["strings"] + length - 1]
-                        digest = xxh64_intdigest(stretch) - (1 << 63)
-                        out.append((p["anchor"], digest, stretch) if with_bytes else (p["anchor"], digest, doc, p["first"]))
-                kinds = (pa.int64(), pa.int64(), pa.binary()) if with_bytes else (pa.int64(), pa.int64(), pa.int64(), pa.int32())
-                names = ["anchor", "digest", *(["stretch"] if with_bytes else ["doc_id", "first"])]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
-
-        return cut
-
-    joined = texts.join(at, "doc_id").select("doc_id", "text", "places")
-    stretches = (
-        joined.mapInArrow(cut_out(True), "anchor long, digest long, stretch binary")
-        .groupBy("anchor", "digest", "stretch").agg(F.count("*").alias("n")).checkpoint()
+    found = texts.mapInArrow(find_anchors, "doc_id long, anchor long, digest long, first int, strings int")
+    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    places = _saved(found.join(often, "anchor"))
+
+    # Equal stretches are one. Where an anchor has a single stretch, all its
+    # strings repeat and no bytes need comparing.
+    stretches = places.groupBy("anchor", "digest").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("at"), F.first("strings").alias("strings")
     )
-    total = stretches.agg(F.coalesce(F.sum(F.length("stretch")), F.lit(0))).first()[0]
+    kinds = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    stretches = _saved(stretches.join(kinds, "anchor").select("anchor", "digest", "n", "at.*", "strings", "kinds"))
+    alone = stretches.where("kinds = 1").select("anchor", "digest", F.lit(0).alias("low"), (F.col("strings") - 1).alias("high"))
+    compared = stretches.where("kinds > 1")
+    n_compared, size = compared.agg(F.count("*"), F.coalesce(F.sum(F.col("strings") + length), F.lit(0))).first()
+    wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "n", "first", "strings")).alias("wanted"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, own in text_slices(batches, 0):
+            out = []
+            for text, asked in zip(own, rows.column(1).to_pylist()):
+                raw = text.encode("utf-8", "surrogatepass")
+                out += [(s["anchor"], s["digest"], s["n"], raw[s["first"] : s["first"] + s["strings"] + length - 1]) for s in asked]
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), types)], names=["anchor", "digest", "n", "stretch"])
 
     def index(rows: pd.DataFrame) -> pd.DataFrame:
         starts = repeated_starts(rows["stretch"].tolist(), rows["n"].to_numpy(), length)
-        found = [(a, d, *r) for a, d, s in zip(rows["anchor"], rows["digest"], starts) for r in _ranges(s)]
-        return pd.DataFrame(found, columns=["anchor", "digest", "low", "high"])
+        ranges = [(a, d, *r) for a, d, s in zip(rows["anchor"], rows["digest"], starts) for r in _ranges(s)]
+        return pd.DataFrame(ranges, columns=["anchor", "digest", "low", "high"])
 
-    blocks = max(1, -(-total // INDEX_BYTES))
+    blocks = max(1, -(-size // INDEX_BYTES))
     repeated = (
-        stretches.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("_block"))
-        .applyInPandas(index, "anchor long, digest long, low int, high int").checkpoint()
+        texts.join(F.broadcast(wanted) if n_compared <= BROADCAST_PLACES else wanted, "doc_id").select("text", "wanted")
+        .mapInArrow(cut_out, "anchor long, digest long, n long, stretch binary")
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("_block"))
+        .applyInPandas(index, "anchor long, digest long, low int, high int")
+        .unionByName(alone)
     )
-    found = joined.mapInArrow(cut_out(False), "anchor long, digest long, doc_id long, first int")
     span = F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high") + length).alias("high"))
-    return found.join(repeated, ["anchor", "digest"]).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    return places.join(repeated, ["anchor", "digest"]).groupBy("doc_id").agg(
+        F.transform(F.array(F.array_sort(F.collect_list(span))), _joined)[0].alias("spans")  # sorted once
+    )
+
+
+def _saved(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared work folder and read again."""
+    path = work_folder(rows.sparkSession, "repeated_passages")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _joined(spans: Column) -> Column:
+    """The first of each row of spans that overlap or touch, with the end of the
+    last; spans are sorted and of similar lengths."""
+    starts = F.filter(spans, lambda s, i: (i == 0) | (s["low"] > F.get(spans, i - 1)["high"]))
+    ends = F.filter(spans, lambda s, i: (i == F.size(spans) - 1) | (s["high"] < F.get(spans, i + 1)["low"]))
+    return F.zip_with(starts, ends, lambda a, b: F.struct(a["low"].alias("low"), b["high"].alias("high")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row:
     the bytes of the text outside all repeated strings, and how many bytes, in
     how many unbroken runs, were taken out."""
+    ensure_checkpoint_dir(docs.sparkSession)
     spans = repeated_spans(docs, length, id_col, text_col).checkpoint()
     n_spans = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
     at = F.broadcast(spans) if n_spans <= BROADCAST_PLACES else spans
