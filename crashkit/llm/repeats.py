@@ -35,7 +35,7 @@ from crashkit.session import ensure_checkpoint_dir, work_folder
 ANCHOR_BYTES = 32
 # Bytes of text searched for anchors at once, and bytes indexed in one task.
 CHUNK_BYTES = 1 << 23
-INDEX_BYTES = 1 << 22
+INDEX_BYTES = 1 << 20
 # Anchor places up to this number are broadcast, about 16 bytes each.
 BROADCAST_PLACES = 4_000_000
 
