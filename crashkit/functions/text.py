@@ -68,7 +68,7 @@ def zip5(col: Column | str) -> Column:
     """Five-digit ZIP from ``12345`` or ``12345-6789``; ``00000``, other
     text and NULL give NULL. Leading zeros are kept."""
     c = F.col(col) if isinstance(col, str) else col
-    ok = c.rlike(r"^[0-9]{5}(-[0-9]{4})?$") & (F.substring(c, 1, 5) != "00000")
+    ok = c.rlike(r"^[0-9]{5}(-[0-9]{4})?\z") & (F.substring(c, 1, 5) != "00000")
     return F.when(ok, F.substring(c, 1, 5))
 
 

@@ -78,8 +78,13 @@ def _spread_running_sums(hist: DataFrame, group: list[str], value: str) -> DataF
         F.sum("_pc").over(Window.partitionBy(*group)).alias("_n"),
     )
     local = Window.partitionBy("_part", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # NULL is a group like any other.
+    own = offsets.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_before", "_n")
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     return (
-        ranged.join(offsets, ["_part", *group])
+        ranged.join(own, same)
         .withColumn("_cum", F.col("_before") + F.sum("_c").over(local))
-        .drop("_before", "_part")
+        .drop("_before", "_part", "_p", *[f"_g{i}" for i in range(len(group))])
     )

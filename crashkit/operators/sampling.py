@@ -50,9 +50,12 @@ def stratified_sample(
     )
     drawn = df.withColumn("_u", uniform_from_hash(key, seed)).join(sizes, strata)
     candidates = drawn.where(F.col("_u") < F.col("_p"))
+    # A stratum can have no candidate at all, so its size decides, not its rows.
     short = (
-        candidates.groupBy(*strata)
-        .agg(F.count(F.lit(1)).alias("_got"), F.first("_k").alias("_k"))
+        sizes.select(*strata, "_k", F.lit(0).alias("_got"))
+        .unionByName(candidates.select(*strata, "_k", F.lit(1).alias("_got")))
+        .groupBy(*strata)
+        .agg(F.sum("_got").alias("_got"), F.first("_k").alias("_k"))
         .where(F.col("_got") < F.col("_k"))
         .select(*strata)
         .withColumn("_short", F.lit(True))

@@ -106,19 +106,24 @@ def crash_current_upsert(
     """Merge report versions into the current crash table at ``table_path``
     in daily batches by the UTC date of ``REPORTED_TS``, in date order.
 
-    Batches already applied (up to the date recorded in the table's
-    progress) are skipped, so a rerun after a stop resumes with the first
-    batch not yet applied. ``days_per_merge`` lets one merge cover several
+    Only versions that the table does not hold yet are merged. A rerun after
+    a stop therefore resumes where the table stands, and rows of a day that was
+    merged before are still taken in when they arrive later. ``days_per_merge`` lets one merge cover several
     consecutive daily batches; the result is the same, with fewer table
     rewrites. Returns the final table.
     """
     spark = crashes.sparkSession
     table = CurrentCrashTable(spark, table_path)
+    held = table.read()
+    if held is not None:
+        held = held.select("CRASH_ID", F.col("VERSION_NBR").alias("_held"))
+        crashes = crashes.join(held, "CRASH_ID", "left").where(
+            F.col("_held").isNull() | (F.col("VERSION_NBR") > F.col("_held"))
+        ).select(*crashes.columns)
     # Every batch re-reads the arrivals; keep them close while the run lasts.
     crashes = crashes.persist(StorageLevel.MEMORY_AND_DISK)
     day = F.date_format(as_utc_date("REPORTED_TS"), "yyyy-MM-dd")
-    done = table.applied_through()
-    days = [d for d in _batch_keys(crashes, day) if done is None or d > done]
+    days = _batch_keys(crashes, day)
     for i in range(0, len(days), days_per_merge):
         chunk = days[i : i + days_per_merge]
         lo = dt.datetime.fromisoformat(chunk[0]).replace(tzinfo=dt.timezone.utc)

@@ -259,9 +259,9 @@ def top_speeding_makes(persons: DataFrame, charges: DataFrame, eligible: DataFra
     per_unit = pair_counts(licensed, speeding, PERSON, UNIT, left_by=[], right_by=[], name="_w")
     makes = side_counts(eligible, UNIT, ["VEH_MAKE_ID"], F.col("VEH_MAKE_ID"), "_m")
     scored = per_unit.join(makes, UNIT).groupBy("VEH_MAKE_ID").agg(
-        F.sum(F.col("_w") * F.col("_m")).alias("top_5_vehicle_makes")
+        F.sum(F.col("_w") * F.col("_m")).alias("speed_charges")
     )
-    return top_k(scored, k, "top_5_vehicle_makes", ["VEH_MAKE_ID"]).select("VEH_MAKE_ID")
+    return top_k(scored, k, "speed_charges", ["VEH_MAKE_ID"]).select("VEH_MAKE_ID")
 
 
 TOP_SPEEDING_MAKES_SQL = """

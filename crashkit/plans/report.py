@@ -96,7 +96,7 @@ def crash_report_run(
     unknown = [f for f in REPORT_FOLDERS if f not in outputs]
     if unknown:
         raise ValueError(f"missing output path(s): {', '.join(unknown)}")
-    loaded = {t: load_extract(spark, t, inputs[t]) for t in REPORT_INPUTS}
+    loaded = {t: load_extract(spark, t, inputs[t], required=USED_COLUMNS.get(t, ())) for t in REPORT_INPUTS}
     used = {t: loaded[t].select(*cols).persist(StorageLevel.MEMORY_AND_DISK) for t, cols in USED_COLUMNS.items()}
     rows: list[tuple[str, int]] = []
     failures: dict[str, BaseException] = {}

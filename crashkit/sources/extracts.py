@@ -10,8 +10,13 @@ pass over the data is needed.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashkit.sources.schema import TABLE_COLUMNS, TABLE_KEYS
 
@@ -22,6 +27,8 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    # Only a field without quotes is NULL; a quoted empty one is empty text.
+    "nullValue": "\u0000",
 }
 
 
@@ -33,23 +40,27 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def type_by_name(df: DataFrame, table: str, source: str = "input") -> DataFrame:
+def type_by_name(df: DataFrame, table: str, source: str = "input", required: Sequence[str] = ()) -> DataFrame:
     """Select the known columns of ``table`` from ``df`` by name and cast them.
 
-    Unknown columns are dropped, known but absent non-key columns become NULL
-    and an absent key column raises :class:`MissingColumnError`.
+    Unknown columns are dropped and known but absent columns become NULL. An
+    absent key column, or one that the caller names as ``required``, raises
+    :class:`MissingColumnError`.
     """
     present = {c.upper(): c for c in df.columns}
-    missing = [k for k in TABLE_KEYS[table] if k not in present]
+    missing = [k for k in dict.fromkeys([*TABLE_KEYS[table], *required]) if k not in present]
     if missing:
         raise MissingColumnError(
-            f"{table}: key column(s) {', '.join(missing)} missing from {source}; "
+            f"{table}: column(s) {', '.join(missing)} missing from {source}; "
             f"found {', '.join(df.columns)}"
         )
     cols = []
     for name, dtype in TABLE_COLUMNS[table]:
         if name in present:
-            cols.append(F.col(f"`{present[name]}`").cast(dtype).alias(name))
+            found = F.col(f"`{present[name]}`")
+            if not isinstance(dtype, T.StringType) and dict(df.dtypes)[present[name]] == "string":
+                found = F.nullif(found, F.lit(""))
+            cols.append(found.cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)
@@ -60,22 +71,27 @@ def load_extract(
     table: str,
     path: str,
     multi_line: bool = False,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Load one extract delivered at ``path`` as a typed table.
 
+    Each CSV file is read by its own header, so files of one delivery may order
+    their columns differently. Columns named in ``required`` must be in all.
+
     ``path`` may be a Parquet file or folder (name ending in ``.parquet``) or
     header CSV files (a file, folder or glob). ``multi_line`` must be set when
     quoted CSV values can contain line breaks; it makes each file one task.
     """
     if _is_parquet(path):
-        raw = spark.read.parquet(path)
-    else:
-        raw = (
-            spark.read.options(**CSV_READ_OPTIONS)
-            .option("multiLine", str(multi_line).lower())
-            .csv(path)
-        )
-    return type_by_name(raw, table, path)
+        return type_by_name(spark.read.parquet(path), table, path, required)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    by_header = defaultdict(list)
+    for (file,) in spark.read.format("binaryFile").load(path).where("length > 0").select("path").sort("path").collect():
+        by_header[tuple(reader.csv(file).columns)].append(file)
+    if not by_header:
+        return type_by_name(reader.csv(path), table, path, required)
+    parts = [type_by_name(reader.csv(files), table, files[0], required) for files in by_header.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_extracts(
@@ -91,14 +107,18 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     The result of an analysis is small, so one writer task is right and keeps
     the rows in the order the analysis sorted them. Spark writes through its
     commit protocol and ``overwrite`` removes whatever the folder held, so a
-    rerun leaves neither stale nor partial files. NULL is written as an empty
-    field.
+    rerun leaves neither stale nor partial files. NULL text is written as a
+    quoted empty field, so that a row of one NULL still has its line, and spaces
+    around values are kept.
     """
+    texts = {c: F.coalesce(c, F.lit("")) for c, kind in df.dtypes if kind == "string"}
     (
-        df.coalesce(1)
+        df.withColumns(texts).coalesce(1)
         .write.mode("overwrite")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

@@ -1,18 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the extracts."""
+"""Shared fixtures: one local Spark session and the folders of extracts."""
 
 from __future__ import annotations
 
-import math
 import os
-import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["crashes", "units", "persons", "charges", "damages", "endorsements", "restrictions"]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -56,54 +50,3 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_sql(folder: str, sql: str) -> list[tuple]:
-    con = duck(folder)
-    try:
-        return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-    finally:
-        con.close()
-
-
-def sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False):
-    if not ordered:
-        got = sorted(got, key=sort_key)
-        want = sorted(want, key=sort_key)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}:\n{got[:10]}\n{want[:10]}"
-    for g, w in zip(got, want):
-        assert g == w, f"row {g} != expected {w}"
-
-
-def new_scratch() -> str:
-    return tempfile.mkdtemp(prefix="crashkit-test-")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashkit.plans import jobs
 from crashkit.plans import models as ml
-from conftest import new_scratch
+from table_checks import new_scratch
 
 
 def auc(scores_and_labels: list[tuple[float, float]]) -> float:

@@ -8,7 +8,7 @@ from crashkit.operators.sampling import expected_size
 from crashkit.plans import jobs
 from crashkit.plans import places as pl
 from crashkit.plans.profiles import CURRENT_CRASHES_SQL
-from conftest import rows_of_sql
+from table_checks import rows_of_sql
 
 POINTS_SQL = f"""SELECT CRASH_ID, LATITUDE, LONGITUDE FROM ({CURRENT_CRASHES_SQL})
 WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND NOT (LATITUDE = 0 AND LONGITUDE = 0) ORDER BY CRASH_ID"""

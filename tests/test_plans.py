@@ -11,7 +11,7 @@ from crashkit.plans import jobs
 from crashkit.plans import profiles as pr
 from crashkit.plans import questions as q
 from crashkit.sources.tables import CrashTables
-from conftest import assert_same_rows, rows_of_spark
+from table_checks import assert_same_rows, rows_of_spark
 
 LAZY = [
     "male_fatalities", "two_wheeler_count", "top_female_state", "injury_makes_5_to_15",
@@ -72,7 +72,7 @@ def test_repartitioned_inputs_give_the_same_answers(spark, odd):
 
 def test_calendar_fields_are_utc_in_any_session_zone(spark, odd):
     from crashkit.plans import timeline as tl
-    from conftest import rows_of_sql
+    from table_checks import rows_of_sql
 
     cases = [
         (jobs.hour_of_week_profile, tl.HOUR_OF_WEEK_PROFILE_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from crashkit.plans import jobs
 from crashkit.plans import profiles as pr
-from conftest import assert_same_rows, rows_of_spark, rows_of_sql
+from table_checks import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = [
     (jobs.fatalities_by_county_month, pr.FATALITIES_BY_COUNTY_MONTH_SQL),

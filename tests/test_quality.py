@@ -10,7 +10,7 @@ from crashkit.plans import current as cu
 from crashkit.plans import jobs
 from crashkit.plans import quality as qa
 from crashkit.plans.profiles import CURRENT_CRASHES_SQL
-from conftest import assert_same_rows, new_scratch, rows_of_spark, rows_of_sql
+from table_checks import assert_same_rows, new_scratch, rows_of_spark, rows_of_sql
 
 CASES = [
     (jobs.exact_repeat_removal, qa.EXACT_REPEAT_REMOVAL_SQL),

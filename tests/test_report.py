@@ -10,7 +10,7 @@ import pytest
 from crashkit.plans import jobs
 from crashkit.plans import report as rp
 from crashkit.sources.extracts import MissingColumnError, load_extract
-from conftest import assert_same_rows, new_scratch, rows_of_spark, rows_of_sql
+from table_checks import assert_same_rows, new_scratch, rows_of_spark, rows_of_sql
 
 HEADERS = {
     "number_of_accidents_male": "description,count",

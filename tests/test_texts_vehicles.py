@@ -7,7 +7,7 @@ import pytest
 from crashkit.plans import jobs
 from crashkit.plans import texts as tx
 from crashkit.plans import vehicles as vh
-from conftest import assert_same_rows, rows_of_spark, rows_of_sql
+from table_checks import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = [
     (jobs.charge_category_counts, tx.CHARGE_CATEGORY_COUNTS_SQL),

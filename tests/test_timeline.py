@@ -7,7 +7,7 @@ import pytest
 from crashkit.plans import jobs
 from crashkit.plans import places as pl
 from crashkit.plans import timeline as tl
-from conftest import assert_same_rows, rows_of_spark, rows_of_sql
+from table_checks import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = [
     (jobs.daily_crash_counts, tl.DAILY_CRASH_COUNTS_SQL),
