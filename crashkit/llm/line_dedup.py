@@ -13,6 +13,10 @@ similarity of their sets reaches a threshold. The join is exact:
   are left behind the shared one (length and positional filters).
 * What remains is verified on the full sets, and the later line is removed.
 
+Lines are first compared with the earliest line of each shingle only, which
+settles nearly all members of a large group of near copies in linear work. Lines
+that this leaves are then compared with every earlier line.
+
 Everything runs as DataFrame operations.
 """
 
@@ -24,16 +28,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashkit.session import ensure_checkpoint_dir
+from crashkit.llm.stored import stored
 
 SHINGLE_WORDS = 5
-RARITY_BUCKETS = 1 << 14
-# Lines up to this number are broadcast, about 16 bytes each; more are shuffled.
-BROADCAST_LINES = 2_000_000
+RARITY_BUCKETS = 1 << 17
+# Rows of a few numbers up to this count are broadcast; more are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 
-def _smaller(rows: DataFrame, lines: int) -> DataFrame:
-    return F.broadcast(rows) if lines <= BROADCAST_LINES else rows
+def _smaller(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -41,16 +45,23 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), " "), "")
+
+
+def _shingle(words: Column, word: Column, at: Column) -> Column:
+    return F.xxhash64(word, *[F.get(words, at + k) for k in range(1, SHINGLE_WORDS)])
+
+
 def shingle_set(line: Column) -> Column:
     """Hashes of all runs of five lower-cased words between spaces; none for a
     shorter line."""
 
     def shingles(words: Column) -> Column:
-        after = lambda i: [F.get(words, i + k) for k in range(1, SHINGLE_WORDS)]
-        hashes = F.transform(words, lambda word, i: F.xxhash64(word, *after(i)))
+        hashes = F.transform(words, lambda word, i: _shingle(words, word, i))
         return F.array_distinct(F.slice(hashes, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0))))
 
-    return _let(F.filter(F.split(F.lower(line), " "), lambda w: w != ""), shingles)
+    return _let(_words(line), shingles)
 
 
 def _bucket(shingle: Column) -> Column:
@@ -58,20 +69,51 @@ def _bucket(shingle: Column) -> Column:
 
 
 def _rarity(texts: DataFrame) -> Column:
-    """How often the shingles of each bucket occur in the corpus, on a
-    logarithmic scale from 0 to 127, as one binary value."""
-    found = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(shingle_set(F.col("line"))).alias("s"))
+    """How much more often than the average bucket the shingles of each bucket
+    occur in the corpus, on a logarithmic scale from 0 to 127, as one binary
+    value."""
+    words = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(_words(F.col("line")).alias("words"))
+    found = (
+        words.select("words", F.posexplode("words").alias("at", "word"))
+        .where(F.col("at") <= F.size("words") - SHINGLE_WORDS)
+        .select(_bucket(_shingle(F.col("words"), F.col("word"), F.col("at"))).alias("bucket"))
+    )
+    counts = found.groupBy("bucket").count().collect()
+    average = sum(n for _, n in counts) / RARITY_BUCKETS
     levels = bytearray(RARITY_BUCKETS)
-    for bucket, n in found.groupBy(_bucket(F.col("s"))).agg(F.count("*")).collect():
-        levels[bucket] = min(127, round(4 * math.log2(1 + n)))
+    for bucket, n in counts:
+        levels[bucket] = min(127, max(0, round(8 * math.log2(n / average))))
     return F.lit(bytes(levels))
 
 
+def _matches(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """``place`` of every later line in ``pairs`` (``first, later``) whose full
+    shingle set is as similar as ``threshold`` asks."""
+    pairs = stored(pairs.distinct(), "line_pairs")
+    # Full shingle sets of the lines in question only.
+    asked = stored(pairs.select(F.explode(F.array("first", "later")).alias("place")).distinct().select("place.*"), "lines_asked")
+    by_doc = asked.groupBy("doc_id").agg(F.collect_list("line").alias("asked"))
+    sets = (
+        texts.join(_smaller(by_doc, asked.count()), "doc_id")
+        .select("doc_id", "asked", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+        .where(F.array_contains("asked", F.col("line")))
+        .select(F.struct("doc_id", "line").alias("place"), shingle_set(F.col("words")).alias("shingles"))
+        .dropDuplicates(["place"])
+    )
+    sets = stored(sets, "line_shingles")
+    one = sets.select(F.col("place").alias("first"), F.col("shingles").alias("s1"))
+    two = sets.select(F.col("place").alias("later"), F.col("shingles").alias("s2"))
+    shared = F.size(F.array_intersect("s1", "s2"))
+    near = pairs.join(one, "first").join(two, "later").where(
+        shared >= F.lit(threshold) * (F.size("s1") + F.size("s2") - shared) - 1e-9
+    )
+    return stored(near.select(F.col("later").alias("place")).distinct(), "lines_matched")
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, line``: every line (counted from 0) that matches an earlier one,
     in order of document id and place. Lines of fewer than five words have no
     shingles and are never removed, nor are lines of null texts or ids."""
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     place = F.struct("doc_id", "line")
@@ -89,55 +131,48 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
         own = F.struct(size.alias("size"), F.slice(ranked, 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1).alias("prefix"))
         return F.filter(F.array(own), lambda line: line["size"] > 0)
 
-    distinct = (
+    distinct = stored(
         lines.select(place.alias("place"), *key, F.inline(_let(shingle_set(F.col("words")), joined_on)))
         .groupBy("h1", "h2")
-        .agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-        .checkpoint()
+        .agg(F.min("place").alias("place"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("prefix").alias("prefix")),
+        "distinct_lines",
     )
 
+    # Most shingles stand in one line only and join nothing.
+    often = distinct.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1").select("shingle")
+    often = stored(often, "shared_shingles")
     posted = distinct.select("place", "size", F.posexplode("prefix").alias("at", "shingle"))
-    a, b = posted.alias("a"), posted.alias("b")
-    shorter, longer = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    behind = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    needed = F.lit(threshold / (1 + threshold)) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    pairs = (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.place") < F.col("b.place"))
-               & (shorter >= F.lit(threshold) * longer - 1e-6) & (behind >= needed))
-        .select(F.col("a.place").alias("first"), F.col("b.place").alias("later")).distinct().checkpoint()
-    )
-
-    # Full shingle sets of the lines in question only.
-    asked = pairs.select(F.explode(F.array("first", "later")).alias("place")).distinct().select("place.*").checkpoint()
-    by_doc = asked.groupBy("doc_id").agg(F.collect_list("line").alias("asked"))
-    sets = (
-        texts.join(_smaller(by_doc, asked.count()), "doc_id")
-        .select("doc_id", "asked", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-        .where(F.array_contains("asked", F.col("line")))
-        .select(place.alias("place"), shingle_set(F.col("words")).alias("shingles"))
-        .dropDuplicates(["place"])
-    )
-    one, two = sets.select(F.col("place").alias("first"), F.col("shingles").alias("s1")), sets.select(F.col("place").alias("later"), F.col("shingles").alias("s2"))
-    shared = F.size(F.array_intersect("s1", "s2"))
-    near = (
-        pairs.join(one, "first").join(two, "later")
-        .where(shared >= F.lit(threshold) * (F.size("s1") + F.size("s2") - shared) - 1e-9)
-        .select("later.*").distinct()
-    )
+    posted = stored(posted.join(_smaller(often, often.count()), "shingle"), "posted_lines")
+    earliest = posted.groupBy("shingle").agg(F.min(F.struct("place", "size", "at")).alias("e")).select("shingle", "e.*")
+
+    def candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        a, b = earlier.alias("a"), later.alias("b")
+        shorter, longer = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+        behind = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+        needed = F.lit(threshold / (1 + threshold)) * (F.col("a.size") + F.col("b.size")) - 1e-6
+        return a.join(
+            b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.place") < F.col("b.place"))
+            & (shorter >= F.lit(threshold) * longer - 1e-6) & (behind >= needed),
+        ).select(F.col("a.place").alias("first"), F.col("b.place").alias("later"))
+
+    settled = _matches(texts, candidates(earliest, posted), threshold)
+    rest = posted.join(settled, "place", "left_anti")
+    near = settled.unionByName(_matches(texts, candidates(posted, rest), threshold))
     # Later copies of a line that occurs more than once.
+    copied = distinct.where("n > 1").select("h1", "h2", "place")
     copies = (
         lines.select("doc_id", "line", *key)
-        .join(distinct.select("h1", "h2", "place"), ["h1", "h2"])
+        .join(_smaller(copied, copied.count()), ["h1", "h2"])
         .where(place != F.col("place")).select("doc_id", "line")
     )
-    return copies.unionByName(near)
+    return copies.unionByName(near.select("place.*"))
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text_col``; all other
     columns and all rows stay, as does a text that loses every line (then
     empty). Rows that share an id lose the same lines."""
-    found = repeated_lines(docs, threshold, id_col, text_col).checkpoint()
+    found = stored(repeated_lines(docs, threshold, id_col, text_col), "repeated_lines")
     gone = found.groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line").alias("_gone"))
     left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from crashkit.llm.batches import text_slices
-from crashkit.session import ensure_checkpoint_dir, work_folder
+from crashkit.llm.stored import stored
+from crashkit.session import ensure_checkpoint_dir
 
 ANCHOR_BYTES = 32
 # Bytes of text searched for anchors at once, and bytes indexed in one task.
@@ -171,7 +172,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
 
     found = texts.mapInArrow(find_anchors, "doc_id long, anchor long, digest long, first int, strings int")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = _saved(found.join(often, "anchor"))
+    places = stored(found.join(often, "anchor"), "repeated_passages")
 
     # Equal stretches are one. Where an anchor has a single stretch, all its
     # strings repeat and no bytes need comparing.
@@ -179,7 +180,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("at"), F.first("strings").alias("strings")
     )
     kinds = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    stretches = _saved(stretches.join(kinds, "anchor").select("anchor", "digest", "n", "at.*", "strings", "kinds"))
+    stretches = stored(stretches.join(kinds, "anchor").select("anchor", "digest", "n", "at.*", "strings", "kinds"), "repeated_passages")
     alone = stretches.where("kinds = 1").select("anchor", "digest", F.lit(0).alias("low"), (F.col("strings") - 1).alias("high"))
     compared = stretches.where("kinds > 1")
     n_compared, size = compared.agg(F.count("*"), F.coalesce(F.sum(F.col("strings") + length), F.lit(0))).first()
@@ -213,13 +214,6 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     )
 
 
-def _saved(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared work folder and read again."""
-    path = work_folder(rows.sparkSession, "repeated_passages")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _joined(spans: Column) -> Column:
     """The first of each row of spans that overlap or touch, with the end of the
     last; spans are sorted and of similar lengths."""

@@ -138,3 +138,29 @@ def test_neighbours_with_unusable_vectors(spark):
         order = [i for i in np.lexsort((np.arange(61), -scores)) if i != query][:5]
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == order
     assert neighbours.search_neighbours(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    """Groups of near copies that drift away from their first line, and lines
+    that share a long passage without being alike."""
+    rng = random.Random(11)
+    lines, passage = [], _text(rng, 30)
+    for _ in range(6):
+        words = _text(rng, 60).split()
+        for _ in range(25):
+            words[rng.randrange(60)] = rng.choice(WORDS)
+            lines.append(" ".join(words))
+    lines += [f"{_text(rng, 10)} {passage} {_text(rng, rng.randrange(12))}" for _ in range(40)]
+    lines += rng.choices(lines, k=20) + ["", "one two", "one two", "a b c d e", "A  b c d e"]
+    rng.shuffle(lines)
+    rows = [(k // 7, "\n".join(lines[k : k + 7])) for k in range(0, len(lines), 7)]
+    sets = []
+    for line in lines:
+        words = line.lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    gone = {
+        (k // 7, k % 7) for k, own in enumerate(sets)
+        if own and any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in sets[:k] if s)
+    }
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.8)
+    assert gone and {tuple(r) for r in found.collect()} == gone
