@@ -157,7 +157,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
 
     settled = _matches(texts, candidates(earliest, posted), threshold)
     rest = posted.join(settled, "place", "left_anti")
-    near = settled.unionByName(_matches(texts, candidates(posted, rest), threshold))
+    # What the earliest line of a shingle leaves has been compared with it.
+    others = posted.join(earliest.select("shingle", F.col("place").alias("earliest")), "shingle").where("place <> earliest")
+    others = stored(others.drop("earliest"), "posted_lines")
+    near = settled.unionByName(_matches(texts, candidates(others, rest), threshold))
     # Later copies of a line that occurs more than once.
     copied = distinct.where("n > 1").select("h1", "h2", "place")
     copies = (
