@@ -14,6 +14,12 @@ number, and each task indexes the stretches of a few anchors:
 * Suffixes without a border between them share at least ``length`` bytes: they
   are the repeats.
 
+An anchor can stand in very many different surroundings, too many for one task.
+Its strings are then told apart by how far before the anchor they start. Strings
+that start within a narrow range all hold the same bytes around the anchor, so
+equal ones still meet when they are gathered by these bytes. The ranges are
+narrowed until every group is small.
+
 Whole texts stay where they are; anchors, stretches and spans are all that moves.
 """
 
@@ -21,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,15 +44,17 @@ ANCHOR_BYTES = 32
 # Bytes of text searched for anchors at once, and bytes indexed in one task.
 CHUNK_BYTES = 1 << 23
 INDEX_BYTES = 1 << 20
+# Different stretches that are gathered by their anchor alone, in bytes.
+GROUP_BYTES = 1 << 18
 # Anchor places up to this number are broadcast, about 16 bytes each.
 BROADCAST_PLACES = 4_000_000
 
 
-def anchor_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor of ``raw``: its hash, the first string that has it, and
-    how many strings in a row do."""
+def anchor_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor of ``raw``: its hash, the first string that has it, how
+    many strings in a row do, and how far behind the start of the first it is."""
     data = np.frombuffer(raw, np.uint8)
-    keys, firsts, counts = [], [], []
+    keys, firsts, counts, aheads = [], [], [], []
     for low in range(0, len(data) - length + 1, CHUNK_BYTES):
         part = data[low : low + CHUNK_BYTES + length - 1]
         h, size = part.astype(np.uint64) + np.uint64(1), 1
@@ -68,9 +77,10 @@ def anchor_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
         keys.append(h[at[first]].view(np.int64))
         firsts.append(first + low)
         counts.append(np.diff(first, append=len(at)))
+        aheads.append(at[first] - first)
     if not keys:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts), np.concatenate(aheads)
 
 
 def _sorted_suffixes(symbols: np.ndarray, owner: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -149,6 +159,41 @@ def _ranges(starts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, cut + 1)].tolist(), starts[np.append(cut, len(starts) - 1)].tolist())) if len(starts) else []
 
 
+def split_stretches(stretches: DataFrame, length: int) -> DataFrame:
+    """Cuts ``anchor, digest, n, ahead, stretch`` into pieces that hold all
+    strings which occur twice: ``anchor, digest, low`` (the first string of the
+    piece in its stretch), ``group, kind, n, piece``. Equal strings are in pieces
+    of one group, and equal pieces of a group are of one kind. The kinds of a
+    group have ``GROUP_BYTES`` at most, or there is only one."""
+    pieces = stretches.select("anchor", "digest", "n", "ahead", F.lit(0).alias("low"), F.lit(0).alias("near"), F.col("stretch").alias("piece"))
+    width, settled = length - ANCHOR_BYTES + 1, []
+    while width > 1 and not (settled and pieces.isEmpty()):
+        # Strings that start ``near`` to ``near + width - 1`` bytes before the anchor.
+        narrow = -(-width // 4)
+        near = F.explode(F.sequence(F.col("near"), F.col("near") + F.lit(width - 1), F.lit(narrow)))
+        width = narrow
+        first = F.greatest(F.col("ahead") - F.col("near") - F.lit(width - 1), F.lit(0))
+        last = F.least(F.col("ahead") - F.col("near"), F.length("piece") - F.lit(length))
+        shared = F.substring("piece", F.col("ahead") - F.col("near") + 1, F.lit(length - width + 1))
+        parts = (
+            pieces.select("anchor", "digest", "n", "ahead", "low", "piece", near.alias("near"))
+            .withColumns({"_first": first, "_last": last}).where("_first <= _last")
+            .select(
+                "anchor", "digest", "n", (F.col("ahead") - F.col("_first")).alias("ahead"), (F.col("low") + F.col("_first")).alias("low"), "near",
+                F.substring("piece", F.col("_first") + 1, F.col("_last") - F.col("_first") + length).alias("piece"),
+                F.xxhash64("anchor", "near", shared).alias("group"),
+            )
+            .withColumn("kind", F.xxhash64("piece"))
+        )
+        kinds = parts.groupBy("group", "kind").agg(F.sum("n").alias("n"), F.first(F.length("piece")).alias("bytes"))
+        crowded = (F.count("*") > 1) & (F.sum("bytes") > GROUP_BYTES) & F.lit(width > 1)
+        groups = kinds.groupBy("group").agg(F.sum("n").alias("_n"), crowded.alias("crowded")).where("_n > 1").drop("_n")
+        parts = stored(parts.join(groups, "group"), "repeated_passages")
+        settled.append(parts.where("NOT crowded"))
+        pieces = parts.where("crowded")
+    return reduce(DataFrame.unionByName, settled).select("anchor", "digest", "low", "group", "kind", "n", "piece")
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, spans``: for every document with repeats, (first, behind last)
     byte places of strings that start anywhere else too. Spans may overlap.
@@ -163,51 +208,70 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
                 found.append(anchor_runs(raw, length))
                 ends = zip(found[-1][1].tolist(), (found[-1][1] + found[-1][2] + length - 1).tolist())
                 digests += [xxh64_intdigest(raw[low:high]) - (1 << 63) for low, high in ends]
-            keys, firsts, counts = (np.concatenate([f[k] for f in found]) for k in range(3))
+            keys, firsts, counts, aheads = (np.concatenate([f[k] for f in found]) for k in range(4))
             ids = np.repeat(np.array(rows.column(0).to_pylist(), np.int64), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(keys), pa.array(digests, pa.int64()), pa.array(firsts, pa.int32()), pa.array(counts, pa.int32())],
-                names=["doc_id", "anchor", "digest", "first", "strings"],
+                [pa.array(ids), pa.array(keys), pa.array(digests, pa.int64()), *(pa.array(c, pa.int32()) for c in (firsts, counts, aheads))],
+                names=["doc_id", "anchor", "digest", "first", "strings", "ahead"],
             )
 
-    found = texts.mapInArrow(find_anchors, "doc_id long, anchor long, digest long, first int, strings int")
+    found = texts.mapInArrow(find_anchors, "doc_id long, anchor long, digest long, first int, strings int, ahead int")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = stored(found.join(often, "anchor"), "repeated_passages")
 
     # Equal stretches are one. Where an anchor has a single stretch, all its
     # strings repeat and no bytes need comparing.
     stretches = places.groupBy("anchor", "digest").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("at"), F.first("strings").alias("strings")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("at"), F.first("strings").alias("strings"), F.first("ahead").alias("ahead")
+    )
+    size = F.sum(F.col("strings") + F.lit(length - 1))
+    kinds = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"), (size > GROUP_BYTES).alias("crowded"))
+    stretches = stored(
+        stretches.join(kinds, "anchor").select("anchor", "digest", "n", "at.*", "strings", "ahead", "kinds", "crowded"), "repeated_passages"
     )
-    kinds = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    stretches = stored(stretches.join(kinds, "anchor").select("anchor", "digest", "n", "at.*", "strings", "kinds"), "repeated_passages")
     alone = stretches.where("kinds = 1").select("anchor", "digest", F.lit(0).alias("low"), (F.col("strings") - 1).alias("high"))
-    compared = stretches.where("kinds > 1")
-    n_compared, size = compared.agg(F.count("*"), F.coalesce(F.sum(F.col("strings") + length), F.lit(0))).first()
-    wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "n", "first", "strings")).alias("wanted"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in text_slices(batches, 0):
             out = []
             for text, asked in zip(own, rows.column(1).to_pylist()):
                 raw = text.encode("utf-8", "surrogatepass")
-                out += [(s["anchor"], s["digest"], s["n"], raw[s["first"] : s["first"] + s["strings"] + length - 1]) for s in asked]
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), types)], names=["anchor", "digest", "n", "stretch"])
+                out += [(s["anchor"], s["digest"], s["n"], s["ahead"], raw[s["first"] : s["first"] + s["strings"] + length - 1]) for s in asked]
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), types)], names=["anchor", "digest", "n", "ahead", "stretch"])
+
+    def with_bytes(chosen: DataFrame, count: int) -> DataFrame:
+        wanted = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "digest", "n", "first", "strings", "ahead")).alias("wanted"))
+        return texts.join(F.broadcast(wanted) if count <= BROADCAST_PLACES else wanted, "doc_id").select("text", "wanted").mapInArrow(
+            cut_out, "anchor long, digest long, n long, ahead int, stretch binary"
+        )
 
     def index(rows: pd.DataFrame) -> pd.DataFrame:
         starts = repeated_starts(rows["stretch"].tolist(), rows["n"].to_numpy(), length)
         ranges = [(a, d, *r) for a, d, s in zip(rows["anchor"], rows["digest"], starts) for r in _ranges(s)]
         return pd.DataFrame(ranges, columns=["anchor", "digest", "low", "high"])
 
-    blocks = max(1, -(-size // INDEX_BYTES))
-    repeated = (
-        texts.join(F.broadcast(wanted) if n_compared <= BROADCAST_PLACES else wanted, "doc_id").select("text", "wanted")
-        .mapInArrow(cut_out, "anchor long, digest long, n long, stretch binary")
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("_block"))
-        .applyInPandas(index, "anchor long, digest long, low int, high int")
-        .unionByName(alone)
-    )
+    def indexed(rows: DataFrame, size: int) -> DataFrame:
+        blocks = max(1, -(-size // INDEX_BYTES))
+        return rows.select("anchor", "digest", "n", "stretch").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("_block")).applyInPandas(
+            index, "anchor long, digest long, low int, high int"
+        )
+
+    compared = stretches.where("kinds > 1 AND NOT crowded")
+    n_compared, n_bytes = compared.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    repeated = indexed(with_bytes(compared, n_compared), n_bytes).unionByName(alone)
+    crowded = stretches.where("kinds > 1 AND crowded")
+    if n_crowded := crowded.count():
+        pieces = split_stretches(stored(with_bytes(crowded, n_crowded), "repeated_passages"), length)
+        once = pieces.groupBy("group", "kind").agg(F.sum("n").alias("n"), F.first("piece").alias("stretch"))
+        once = stored(once.withColumnsRenamed({"group": "anchor", "kind": "digest"}), "repeated_passages")
+        n_bytes = once.agg(F.coalesce(F.sum(F.length("stretch")), F.lit(0))).first()[0]
+        found = indexed(once, n_bytes).toDF("group", "kind", "from", "to")
+        repeated = repeated.unionByName(
+            pieces.join(found, ["group", "kind"]).select(
+                "anchor", "digest", (F.col("low") + F.col("from")).alias("low"), (F.col("low") + F.col("to")).alias("high")
+            )
+        )
     span = F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high") + length).alias("high"))
     return places.join(repeated, ["anchor", "digest"]).groupBy("doc_id").agg(
         F.transform(F.array(F.array_sort(F.collect_list(span))), _joined)[0].alias("spans")  # sorted once

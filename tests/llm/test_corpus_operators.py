@@ -74,8 +74,8 @@ def test_token_files_round_trip(docs, texts, empty, tmp_path):
     assert token_files.read_documents(token_files.write_token_files(empty, f"file://{tmp_path}/b", TOKENIZER)).count() == 0
 
 
-def test_repeated_strings_are_cut_out(docs, texts, empty):
-    raw, length, seen = {k: (t or "").encode() for k, t in texts.items()}, 200, Counter()
+def _assert_repeats_removed(docs, texts, length=200):
+    raw, seen = {k: (t or "").encode() for k, t in texts.items()}, Counter()
     for t in raw.values():
         seen.update(t[i : i + length] for i in range(len(t) - length + 1))
     found = {r["doc_id"]: r["kept"] for r in repeats.remove_repeats(docs, length).collect()}
@@ -85,9 +85,35 @@ def test_repeated_strings_are_cut_out(docs, texts, empty):
             if seen[t[i : i + length]] > 1:
                 hit[i : i + length] = True
         assert found[k] == np.frombuffer(t, np.uint8)[~hit].tobytes(), k
+
+
+def test_repeated_strings_are_cut_out(docs, texts, empty):
+    _assert_repeats_removed(docs, texts)
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_passage_in_many_surroundings_is_split(spark, monkeypatch):
+    """No task gets all the different surroundings of one common passage."""
+    rng = random.Random(3)
+    passage = _text(rng, 70)
+    texts = {k: f"{_text(rng, 40)} {passage[k % 3 :]} {_text(rng, 40)}" for k in range(150)}
+    texts |= {k: texts[k - 150] for k in range(150, 160)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    groups = []
+    split = repeats.split_stretches
+
+    def watched(stretches, length):
+        pieces = split(stretches, length)
+        kinds = pieces.dropDuplicates(["group", "kind"]).groupBy("group").agg(F.count("*").alias("kinds"), F.sum(F.length("piece")).alias("bytes"))
+        groups.extend(kinds.collect())
+        return pieces
+
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 5000)
+    monkeypatch.setattr(repeats, "split_stretches", watched)
+    _assert_repeats_removed(docs, texts)
+    assert groups and all(g["kinds"] == 1 or g["bytes"] <= 5000 for g in groups)
+
+
 def test_near_duplicates_and_lines(docs, empty):
     groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert groups[2] == groups[1] == 1 and groups[4] == 3
