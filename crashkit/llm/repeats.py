@@ -219,17 +219,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = stored(found.join(often, "anchor"), "repeated_passages")
 
-    # Equal stretches are one. Where an anchor has a single stretch, all its
-    # strings repeat and no bytes need comparing.
+    # Equal stretches are one, which counts as often as it occurs.
     stretches = places.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("at"), F.first("strings").alias("strings"), F.first("ahead").alias("ahead")
     )
     size = F.sum(F.col("strings") + F.lit(length - 1))
-    kinds = stretches.groupBy("anchor").agg(F.count("*").alias("kinds"), (size > GROUP_BYTES).alias("crowded"))
-    stretches = stored(
-        stretches.join(kinds, "anchor").select("anchor", "digest", "n", "at.*", "strings", "ahead", "kinds", "crowded"), "repeated_passages"
-    )
-    alone = stretches.where("kinds = 1").select("anchor", "digest", F.lit(0).alias("low"), (F.col("strings") - 1).alias("high"))
+    sizes = stretches.groupBy("anchor").agg(((F.count("*") > 1) & (size > GROUP_BYTES)).alias("crowded"))
+    stretches = stored(stretches.join(sizes, "anchor").select("anchor", "digest", "n", "at.*", "strings", "ahead", "crowded"), "repeated_passages")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in text_slices(batches, 0):
@@ -257,10 +253,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
             index, "anchor long, digest long, low int, high int"
         )
 
-    compared = stretches.where("kinds > 1 AND NOT crowded")
-    n_compared, n_bytes = compared.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
-    repeated = indexed(with_bytes(compared, n_compared), n_bytes).unionByName(alone)
-    crowded = stretches.where("kinds > 1 AND crowded")
+    gathered = stretches.where("NOT crowded")
+    n_gathered, n_bytes = gathered.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    repeated = indexed(with_bytes(gathered, n_gathered), n_bytes)
+    crowded = stretches.where("crowded")
     if n_crowded := crowded.count():
         pieces = split_stretches(stored(with_bytes(crowded, n_crowded), "repeated_passages"), length)
         once = pieces.groupBy("group", "kind").agg(F.sum("n").alias("n"), F.first("piece").alias("stretch"))
