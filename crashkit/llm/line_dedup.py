@@ -1,7 +1,8 @@
 """Removing lines that repeat or nearly repeat earlier lines of the corpus.
 
 A line is the set of its word shingles, and two lines match when the Jaccard
-similarity of their sets reaches a threshold. The join is exact:
+similarity of their sets reaches a threshold. A long line of few words, as in
+scripts written without spaces, is one shingle. The join is exact:
 
 * Equal lines are one line, standing where it first occurs.
 * The shingles of a line are put in one order for all lines, rarest first. Two
@@ -31,6 +32,9 @@ from pyspark.sql import functions as F
 from crashkit.llm.stored import stored
 
 SHINGLE_WORDS = 5
+# A line of fewer words is one shingle from this size on. In UTF-8 it is about
+# twenty characters of Chinese, Japanese or Thai.
+LONG_LINE_BYTES = 60
 RARITY_BUCKETS = 1 << 17
 # Rows of a few numbers up to this count are broadcast; more are shuffled.
 BROADCAST_ROWS = 1_000_000
@@ -54,12 +58,14 @@ def _shingle(words: Column, word: Column, at: Column) -> Column:
 
 
 def shingle_set(line: Column) -> Column:
-    """Hashes of all runs of five lower-cased words between spaces; none for a
-    shorter line."""
+    """Hashes of all runs of five lower-cased words between spaces. A line of
+    fewer words has one hash of them all if it is long, else none."""
 
     def shingles(words: Column) -> Column:
         hashes = F.transform(words, lambda word, i: _shingle(words, word, i))
-        return F.array_distinct(F.slice(hashes, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0))))
+        runs = F.array_distinct(F.slice(hashes, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0))))
+        whole = F.size(words).between(1, SHINGLE_WORDS - 1) & (F.octet_length(line) >= LONG_LINE_BYTES)
+        return F.when(whole, F.array(F.xxhash64(words))).otherwise(runs)
 
     return _let(_words(line), shingles)
 
@@ -112,8 +118,8 @@ def _matches(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, line``: every line (counted from 0) that matches an earlier one,
-    in order of document id and place. Lines of fewer than five words have no
-    shingles and are never removed, nor are lines of null texts or ids."""
+    in order of document id and place. Short lines of fewer than five words have
+    no shingles and are never removed, nor are lines of null texts or ids."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     place = F.struct("doc_id", "line")

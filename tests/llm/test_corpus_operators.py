@@ -190,3 +190,10 @@ def test_repeated_lines_equal_brute_force(spark):
     }
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.8)
     assert gone and {tuple(r) for r in found.collect()} == gone
+
+
+def test_long_lines_without_spaces_repeat(spark):
+    """The lines are made up for the test."""
+    long, short = "这一行是为测试而编写的没有空格的长句子用来检查重复的行", "See also"
+    docs = spark.createDataFrame([(1, f"{long}\n{short}"), (2, f"{short}\n{long}"), (3, f"{long}。")], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 1)}
