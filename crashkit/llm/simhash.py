@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from crashkit.llm.batches import text_slices
+from crashkit.llm.stored import stored
 from crashkit.operators.components import connected_components
 from crashkit.session import ensure_checkpoint_dir
 
@@ -161,8 +162,10 @@ def near_duplicates(
 def keep_first_of_group(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least id, with
-    all its columns. Rows without an id stay."""
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    later = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(later, id_col, "left_anti")
+    """One row of each near-duplicate group, with all its columns: one with the
+    least id, or any if none has an id. Ids may be null or repeat."""
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    found = near_duplicates(keyed, shingle_words, max_bits, "_row", text_col).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("_id").isNull(), "_id", "_row")
+    first = keyed.select("_row", F.col(id_col).alias("_id")).join(found, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)

@@ -197,3 +197,11 @@ def test_long_lines_without_spaces_repeat(spark):
     long, short = "这一行是为测试而编写的没有空格的长句子用来检查重复的行", "See also"
     docs = spark.createDataFrame([(1, f"{long}\n{short}"), (2, f"{short}\n{long}"), (3, f"{long}。")], "doc_id long, text string")
     assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 1)}
+
+
+def test_one_row_of_each_group_with_repeated_and_null_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_text(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, b), (2, a), (None, c), (None, c), (3, d), (3, d)]
+    kept = simhash.keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r) for r in kept) == Counter([(1, a), (2, b), (None, c), (3, d)])
