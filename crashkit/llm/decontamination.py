@@ -8,13 +8,14 @@ window itself.
 
 A broadcast set holds at most ``BLOCK_WORDS`` benchmark words. A larger
 benchmark is searched in blocks of that size, one scan of the documents each,
-and the hits are merged.
+and the hits are merged row by row.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashkit.llm.batches import text_slices
+from crashkit.llm.stored import stored
 
 # Benchmark words in one broadcast set, about 200 MB.
 BLOCK_WORDS = 1_000_000
@@ -32,7 +34,7 @@ _WORD_BYTES = bytes(
     for b in range(256)
 )
 
-HITS_SCHEMA = "doc_id long, n_words long, n_hit long, spans array<array<long>>, items array<string>"
+HITS_SCHEMA = "row long, doc_id long, n_words long, n_hit long, spans array<array<long>>, items array<string>"
 
 
 def words_of(text: str) -> list[bytes]:
@@ -125,16 +127,20 @@ def find_benchmark_words(
 
     An item shorter than a window is one window; an item without words, text or
     id is none. A null text has no words. An empty benchmark hits nothing.
-    Equal doc_ids count as one document where the benchmark needs several blocks.
+    Ids may be null or repeat.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    blocks = _benchmark_blocks(benchmark, item_col, item_text_col)
+    begun = list(islice(blocks, 2))
+    if len(begun) > 1:  # every scan must see the same row numbers
+        texts = stored(texts, "numbered_documents")
     hits = []
-    for block in _benchmark_blocks(benchmark, item_col, item_text_col):
+    for block in chain(begun, blocks):
         shared = spark.sparkContext.broadcast(WindowSet(block, window))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for rows, own in text_slices(batches, 1):
+            for rows, own in text_slices(batches, 2):
                 sizes, found = [], []
                 for text in own:
                     words = words_of(text)
@@ -142,14 +148,15 @@ def find_benchmark_words(
                     found.append(shared.value.search(words))
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0),
+                    rows.column(1),
                     pa.array(sizes, pa.int64()),
                     pa.array([sum(b - a for a, b in spans) for spans, _ in found], pa.int64()),
                     pa.array([spans for spans, _ in found], pa.list_(pa.list_(pa.int64()))),
                     pa.array([sorted(items) for _, items in found], pa.list_(pa.string())),
-                ], names=["doc_id", "n_words", "n_hit", "spans", "items"])
+                ], names=["row", "doc_id", "n_words", "n_hit", "spans", "items"])
 
         hits.append(texts.mapInArrow(scan, HITS_SCHEMA))
-    return hits[0] if len(hits) == 1 else _merge_blocks(hits)
+    return hits[0].drop("row") if len(hits) == 1 else _merge_blocks(hits)
 
 
 def _merge_blocks(hits: list[DataFrame]) -> DataFrame:
@@ -170,8 +177,9 @@ def _merge_blocks(hits: list[DataFrame]) -> DataFrame:
         ).otherwise(F.concat(done, F.array(s))),
     )
     return (
-        together.groupBy("doc_id")
+        together.groupBy("row")
         .agg(
+            F.first("doc_id").alias("doc_id"),
             F.max("n_words").alias("n_words"),
             grown.alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),

@@ -205,3 +205,15 @@ def test_one_row_of_each_group_with_repeated_and_null_ids(spark):
     rows = [(1, a), (1, a), (None, a), (2, b), (2, a), (None, c), (None, c), (3, d), (3, d)]
     kept = simhash.keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(tuple(r) for r in kept) == Counter([(1, a), (2, b), (None, c), (3, d)])
+
+
+def test_benchmark_in_blocks_finds_the_same(spark, monkeypatch):
+    """Rows with equal or null ids keep their own counts."""
+    rng = random.Random(9)
+    items = [(k, _text(rng, 15)) for k in range(6)]
+    rows = [(1, items[0][1]), (1, f"{items[1][1]} {items[5][1]}"), (None, items[2][1]), (None, "none"), (2, items[3][1]), (2, items[3][1])]
+    docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = decontamination.find_benchmark_words(docs, bench).collect()
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    blocks = decontamination.find_benchmark_words(docs, bench).collect()
+    assert len(blocks) == len(rows) and sorted(map(str, blocks)) == sorted(map(str, whole))
