@@ -7,6 +7,11 @@ to the footrule distance between the two orders (how far pivots are displaced,
 with missing ones just behind the last). The candidates with the least footrule
 distance are then ranked by their true inner products.
 
+Long vectors have large inner products with many others, which a direction alone
+does not tell. For the orders, every indexed vector therefore gets one more
+component that makes all lengths equal; queries have zero there, which leaves
+their inner products as they are.
+
 Vectors are dealt into blocks at random. A task holds one block of the index and
 one block of the queries, so its memory is bounded, and the best of each block
 are merged. Of equal vectors, only those with the least ids can be among the
@@ -43,12 +48,19 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.n
     return np.take_along_axis(near, np.argsort(-np.take_along_axis(products, near, 1), axis=1, kind="stable"), 1)
 
 
+def of_equal_length(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """``vectors`` with one more component, so that all are as long as the
+    longest, whose squared length is given."""
+    missing = np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0)
+    return np.column_stack([vectors, np.sqrt(missing)])
+
+
 class PermutationIndex:
-    """One block of vectors with its inverted files."""
+    """One block of vectors with its inverted files. Pivots are of equal length."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, length: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, length: int, longest: float):
         self.ids, self.vectors, self.pivots = ids, vectors, pivots
-        orders = nearest_pivots(vectors, pivots, length)
+        orders = nearest_pivots(of_equal_length(vectors, longest), pivots, length)
         self.length = orders.shape[1]
         by_pivot = np.argsort(orders, axis=None, kind="stable")
         self.members = (by_pivot // self.length).astype(np.int32)
@@ -68,7 +80,7 @@ class PermutationIndex:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> pd.DataFrame:
         found = []
         n = max(int(np.ceil(share * len(self.ids))), 8 * k)
-        for query, vector, order in zip(query_ids, queries, nearest_pivots(queries, self.pivots, self.length)):
+        for query, vector, order in zip(query_ids, queries, nearest_pivots(queries, self.pivots[:, :-1], self.length)):
             at = self.candidates(order, n)
             at = at[self.ids[at] != query]
             scores = self.vectors[at] @ vector
@@ -103,9 +115,11 @@ def search_neighbours(
     same = Window.partitionBy("vector").orderBy("vec_id")
     indexed = rows.drop("_asks").withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k + 1).drop("_copy").checkpoint()
     sampled = indexed.dropDuplicates(["vector"]).orderBy(F.xxhash64("vec_id")).limit(N_PIVOTS).collect()
-    pivots = np.array([r["vector"] for r in sampled])
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    n_indexed, longest = indexed.agg(F.count("*"), F.max(squared)).first()
+    pivots = of_equal_length(np.array([r["vector"] for r in sampled]), longest) if sampled else np.empty((0, 1))
     queries = rows.where("_asks").drop("_asks")
-    index_blocks = max(1, -(-indexed.count() // INDEX_BLOCK))
+    index_blocks = max(1, -(-n_indexed // INDEX_BLOCK))
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
 
     def block(column: str, blocks: int, others: int) -> list[Column]:
@@ -119,7 +133,7 @@ def search_neighbours(
     def search(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if held.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        index = PermutationIndex(held["vec_id"].to_numpy(), np.stack(held["vector"]), pivots, ORDER_LENGTH)
+        index = PermutationIndex(held["vec_id"].to_numpy(), np.stack(held["vector"]), pivots, ORDER_LENGTH, longest)
         return index.search(asked["vec_id"].to_numpy(), np.stack(asked["vector"]), k, share)
 
     keys = ("_index", "_query")

@@ -217,3 +217,16 @@ def test_benchmark_in_blocks_finds_the_same(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
     blocks = decontamination.find_benchmark_words(docs, bench).collect()
     assert len(blocks) == len(rows) and sorted(map(str, blocks)) == sorted(map(str, whole))
+
+
+def test_neighbours_of_unequal_lengths(spark):
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=(3000, 64)) * np.exp(rng.normal(size=(3000, 1)))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.search_neighbours(vectors, F.col("vec_id") % 50 == 0, k=20, share=0.35).collect()}
+    hits = 0
+    for query in range(0, 3000, 50):
+        scores = matrix @ matrix[query]
+        scores[query] = -np.inf
+        hits += sum((query, int(i)) in found for i in np.argsort(-scores)[:20])
+    assert hits >= 0.9 * 60 * 20
