@@ -31,3 +31,10 @@ def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return flat[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
+
+
+def vector_batches(batches: Iterator[pa.RecordBatch], vector_at: int, dims: int, kind: type) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch with its vectors, all of ``dims`` entries and none null, as the
+    rows of a matrix."""
+    for batch in batches:
+        yield batch, batch.column(vector_at).flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(-1, dims)

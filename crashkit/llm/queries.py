@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashkit.llm import decontamination, line_dedup, neighbours, packing, quality, repeats, sharding, simhash, token_counts, token_files
+from crashkit.llm import (
+    clustering, decontamination, fingerprints, line_dedup, neighbours, packing, quality, repeats, sharding, simhash, token_counts, token_files,
+    whitening,
+)
 from crashkit.session import work_folder
 from crashkit.sources.tables import read_table
 
@@ -86,3 +89,24 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Every document without the bytes of strings of 200 bytes that also start
     anywhere else."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"), length=200).drop("kept")
+
+
+def fingerprints_of_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how well it withstands edits: the last
+    quarter replaced by the start of the next document."""
+    return fingerprints.fingerprint_report(read_table(spark, folder, "documents"), radius=3, edited_part=4)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 8 whitened components of every vector, one row for each."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"), components=8)
+    entries = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "entry")
+    return white.select("vec_id", "n", "deviation", "identity_error", entries).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "entry.whitened", "entry.explained", "identity_error",
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components, around 8 centroids."""
+    return clustering.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=8, rounds=10, dims=64, seed=3)
