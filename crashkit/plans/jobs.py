@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashkit.plans import current as cu
+from crashkit.plans import factors as fc
+from crashkit.plans import history as hs
 from crashkit.plans import models as ml
 from crashkit.plans import places as pl
 from crashkit.plans import profiles as pr
 from crashkit.plans import quality as qa
 from crashkit.plans import questions as q
 from crashkit.plans import report as rp
+from crashkit.plans import secondary as sc
 from crashkit.plans import texts as tx
 from crashkit.plans import timeline as tl
 from crashkit.plans import vehicles as vh
@@ -302,11 +305,8 @@ def crash_correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     return qa.crash_correction_audit(_t(spark, folder).crashes)
 
 
-def crash_current_upsert(
-    spark: SparkSession, folder: str, output: str | None = None, days_per_merge: int = 31
-) -> DataFrame:
-    table = output or work_folder(spark, "crash_current_upsert")
-    return cu.crash_current_upsert(_t(spark, folder).crashes, table, days_per_merge)
+def crash_current_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return cu.crash_current_upsert(_t(spark, folder).crashes, output or work_folder(spark, "crash_current_upsert"))
 
 
 # Report run -------------------------------------------------------------
@@ -345,3 +345,29 @@ def injury_make_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def charged_units_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return pr.charged_units_by_body_style(t.units, t.charges)
+
+
+def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.secondary_crashes(_t(spark, folder).crashes)
+
+
+def fatal_factor_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return fc.fatal_factor_combinations(t.crashes, t.units, t.persons)
+
+
+# History ----------------------------------------------------------------
+
+
+def crash_version_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return hs.crash_version_history(_t(spark, folder).crashes, output or work_folder(spark, "crash_version_history"))
+
+
+def driver_crash_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return hs.driver_crash_history(t.drivers, t.crashes, t.charges)
+
+
+def driver_next_crash_survival(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return hs.driver_next_crash_survival(t.drivers, t.crashes, t.charges)

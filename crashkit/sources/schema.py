@@ -1,4 +1,4 @@
-"""Column names and types of the seven crash extracts.
+"""Column names and types of the eight crash extracts.
 
 Keys are integers (``CRASH_ID`` bigint, ``UNIT_NBR`` and ``PRSN_NBR`` int);
 codes, labels and ZIP codes are text so that sentinel words (``NA``,
@@ -74,6 +74,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
     "damages": [("CRASH_ID", _L), ("DAMAGED_PROPERTY", _S)],
     "endorsements": [("CRASH_ID", _L), ("UNIT_NBR", _I), ("DRVR_LIC_ENDORS_ID", _S)],
     "restrictions": [("CRASH_ID", _L), ("UNIT_NBR", _I), ("DRVR_LIC_RESTRIC_ID", _S)],
+    "drivers": [("CRASH_ID", _L), ("UNIT_NBR", _I), ("PRSN_NBR", _I), ("DRVR_ID", _L)],
 }
 
 # Key columns of each table; a load fails when one is missing.
@@ -85,6 +86,7 @@ TABLE_KEYS: dict[str, list[str]] = {
     "damages": ["CRASH_ID"],
     "endorsements": ["CRASH_ID", "UNIT_NBR"],
     "restrictions": ["CRASH_ID", "UNIT_NBR"],
+    "drivers": ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "DRVR_ID"],
 }
 
 # The six extracts the report run reads (crash headers are not among them).

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class CrashTables:
-    """The seven extracts of one folder, opened on first use."""
+    """The eight extracts of one folder, opened on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -62,6 +62,10 @@ class CrashTables:
     def restrictions(self) -> DataFrame:
         return self._read("restrictions")
 
+    @cached_property
+    def drivers(self) -> DataFrame:
+        return self._read("drivers")
+
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_COLUMNS:
             raise KeyError(f"unknown table {name!r}")

@@ -8,7 +8,7 @@ import tempfile
 
 import duckdb
 
-TABLES = ["crashes", "units", "persons", "charges", "damages", "endorsements", "restrictions"]
+TABLES = ["crashes", "units", "persons", "charges", "damages", "endorsements", "restrictions", "drivers"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
