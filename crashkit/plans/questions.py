@@ -130,15 +130,15 @@ def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFr
     ``CAR`` is a case-sensitive substring of the body style (so police cars
     count) and only the exact result ``Positive`` counts. The NULL ZIP group
     is shown as ``UNKNOWN`` only after grouping, so it never merges with a
-    literal ``UNKNOWN`` ZIP. Rows are in rank order.
+    literal ``UNKNOWN`` ZIP, and comes last among equals. Rows are in rank order.
     """
     cars = units.where(F.col("VEH_BODY_STYL_ID").contains("CAR"))
     drinkers = persons.where(
         (F.col("PRSN_HELMET_ID") == "NOT APPLICABLE") & (F.col("PRSN_ALC_RSLT_ID") == "Positive")
     )
     counts = pair_counts(cars, drinkers, ["CRASH_ID"], ["DRVR_ZIP"], name="no_of_accidents")
-    shown = counts.select(F.coalesce("DRVR_ZIP", F.lit("UNKNOWN")).alias("DRVR_ZIP"), "no_of_accidents")
-    return top_k(shown, k, "no_of_accidents", ["DRVR_ZIP"])
+    top = top_k(counts, k, "no_of_accidents", ["DRVR_ZIP"])
+    return top.select(F.coalesce("DRVR_ZIP", F.lit("UNKNOWN")).alias("DRVR_ZIP"), "no_of_accidents")
 
 
 TOP_ALCOHOL_ZIPS_SQL = """
@@ -148,7 +148,7 @@ SELECT COALESCE(zip, 'UNKNOWN') AS DRVR_ZIP, n AS no_of_accidents FROM (
   WHERE p.PRSN_HELMET_ID = 'NOT APPLICABLE' AND p.PRSN_ALC_RSLT_ID = 'Positive'
     AND u.VEH_BODY_STYL_ID LIKE '%CAR%'
   GROUP BY p.DRVR_ZIP) t
-ORDER BY 2 DESC, 1 ASC NULLS LAST LIMIT 5
+ORDER BY n DESC, zip ASC NULLS LAST LIMIT 5
 """
 
 

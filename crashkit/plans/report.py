@@ -14,12 +14,14 @@ The inputs are read once: the columns the questions use are persisted
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashkit.plans import questions as q
-from crashkit.sources.extracts import load_extract, write_csv_report
+from crashkit.sources.extracts import load_extract, read_csv_report, write_csv_report
 from crashkit.sources.schema import REPORT_INPUTS
 
 # Report folder name of each question, in the order the run writes them.
@@ -69,7 +71,10 @@ def report_frames(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFr
         "two_wheeler_count": lambda: q.two_wheeler_count(p, u),
         "top_female_state": lambda: q.top_female_state(p),
         "injury_makes_5_to_15": lambda: q.injury_makes_5_to_15(u, p),
-        "top_ethnicity_by_body_style": lambda: q.top_ethnicity_by_body_style(u, p),
+        # One row for each body style, sorted in the one task that writes them.
+        "top_ethnicity_by_body_style": lambda: q.top_ethnicity_by_body_style(u, p).coalesce(1).sortWithinPartitions(
+            F.asc_nulls_last("VEH_BODY_STYL_ID")
+        ),
         "top_alcohol_zips": lambda: q.top_alcohol_zips(u, p),
         "severe_insured_no_damage": lambda: q.severe_insured_no_damage(u, d),
         "top_speeding_makes": lambda: q.speeding_pipeline(u, p, c)["top_speeding_makes"],
@@ -131,6 +136,34 @@ CRASH_REPORT_RUN_SQL = "SELECT * FROM (VALUES " + ", ".join(
 ) + ") AS t(report, rows)"
 
 
+def report_lines(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
+    """``report, line, fields``: every line of the written reports, the header
+    being line 0."""
+    return reduce(DataFrame.union, [read_csv_report(spark, outputs[f]).select(F.lit(f).alias("report"), "line", "fields") for f in REPORT_FOLDERS])
+
+
+def _lines_sql(folder: str, columns: list[str], sql: str) -> str:
+    header = ", ".join(f"'{c}'" for c in columns)
+    fields = ", ".join(f"COALESCE(CAST({c} AS VARCHAR), '')" for c in columns)
+    return f"""SELECT '{folder}' AS report, 0 AS line, [{header}] AS fields
+UNION ALL SELECT '{folder}', CAST(ROW_NUMBER() OVER () AS INTEGER), [{fields}] FROM ({sql})"""
+
+
+REPORT_LINES_SQL = " UNION ALL ".join([
+    _lines_sql("number_of_accidents_male", ["description", "count"], q.MALE_FATALITIES_SQL),
+    _lines_sql("two_wheelers_booked_crashes", ["description", "count"], q.TWO_WHEELER_COUNT_SQL),
+    _lines_sql("state_with_highest_crashes_by_female", ["DRVR_LIC_STATE_ID", "no_of_accidents"], q.TOP_FEMALE_STATE_SQL),
+    _lines_sql("veh_make_ids_5th_to_15th", ["VEH_MAKE_ID", "number_of_injuries_and_death"], q.INJURY_MAKES_5_TO_15_SQL),
+    _lines_sql(
+        "top_ethnic_user_group_of_unique_body_style", ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
+        f"{q.TOP_ETHNICITY_BY_BODY_STYLE_SQL} ORDER BY VEH_BODY_STYL_ID ASC NULLS LAST",
+    ),
+    _lines_sql("highest_no_of_crashes_with_alcohols", ["DRVR_ZIP", "no_of_accidents"], q.TOP_ALCOHOL_ZIPS_SQL),
+    _lines_sql("distinct_veh_no_prop_damage", ["distinct_crash_id_with_noDamage"], q.SEVERE_INSURED_NO_DAMAGE_SQL),
+    _lines_sql("top_5_vehicle_drivers_with_speed", ["VEH_MAKE_ID"], q.TOP_SPEEDING_MAKES_SQL),
+])
+
+
 def report_paths(root: str) -> dict[str, str]:
     """Output paths of the eight reports below one folder."""
     return {folder: f"{root.rstrip('/')}/{folder}" for folder in REPORT_FOLDERS}

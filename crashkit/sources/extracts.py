@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,19 @@ def type_by_name(df: DataFrame, table: str, source: str = "input", required: Seq
     return df.select(*cols)
 
 
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, read without a Spark job."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    stream = file.getFileSystem(conf).open(file)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return lines.readLine()
+    finally:
+        lines.close()
+
+
 def load_extract(
     spark: SparkSession,
     table: str,
@@ -85,12 +99,14 @@ def load_extract(
     if _is_parquet(path):
         return type_by_name(spark.read.parquet(path), table, path, required)
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).where("length > 0").select("path").sort("path").collect()]
     by_header = defaultdict(list)
-    for (file,) in spark.read.format("binaryFile").load(path).where("length > 0").select("path").sort("path").collect():
-        by_header[tuple(reader.csv(file).columns)].append(file)
+    with ThreadPoolExecutor(16) as pool:
+        for file, header in zip(files, pool.map(lambda file: _first_line(spark, file), files)):
+            by_header[header].append(file)
     if not by_header:
         return type_by_name(reader.csv(path), table, path, required)
-    parts = [type_by_name(reader.csv(files), table, files[0], required) for files in by_header.values()]
+    parts = [type_by_name(reader.csv(alike), table, alike[0], required) for alike in by_header.values()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -122,3 +138,12 @@ def write_csv_report(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
+    """``line, fields`` of a report written by :func:`write_csv_report`: its lines
+    in file order from 0, the header, each with its values as text."""
+    # A report is one file, which a multi-line read keeps in one task.
+    rows = spark.read.option("quote", '"').option("escape", '"').option("multiLine", "true").csv(path)
+    fields = F.array(*[F.coalesce(c, F.lit("")) for c in rows.columns])
+    return rows.select(F.monotonically_increasing_id().cast("int").alias("line"), fields.alias("fields"))

@@ -6,10 +6,12 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from crashkit.plans import jobs
+from crashkit.plans import jobs, questions
 from crashkit.plans import report as rp
-from crashkit.sources.extracts import MissingColumnError, load_extract
+from crashkit.sources.extracts import MissingColumnError, load_extract, read_csv_report, write_csv_report
+from crashkit.sources.schema import REPORT_INPUTS
 from table_checks import assert_same_rows, new_scratch, rows_of_spark, rows_of_sql
 
 HEADERS = {
@@ -85,3 +87,30 @@ def test_loader_reads_by_name_and_keeps_text(spark, tmp_path):
     assert rows[2]["DRVR_ZIP"] is None and rows[2]["PRSN_ALC_RSLT_ID"] == "NA" and rows[2]["PRSN_AGE"] is None
     assert dict(df.dtypes)["CRASH_ID"] == "bigint" and dict(df.dtypes)["UNIT_NBR"] == "int"
     assert "EXTRA" not in df.columns
+
+
+def test_report_lines_from_csv_files_of_any_column_order(spark, odd, tmp_path):
+    inputs = {}
+    for table in REPORT_INPUTS:
+        rows = spark.read.parquet(os.path.join(odd, f"{table}.parquet"))
+        for part, columns in enumerate([rows.columns, sorted(rows.columns)]):
+            half = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part).select(columns)
+            half.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+                f"{tmp_path}/{table}/{part}"
+            )
+        inputs[table] = f"{tmp_path}/{table}/*"
+    outputs = rp.report_paths(f"{tmp_path}/reports")
+    rp.crash_report_run(spark, inputs, outputs)
+    found = rp.report_lines(spark, outputs)
+    assert found.where("line = 0").count() == 8
+    assert_same_rows(rows_of_spark(found), rows_of_sql(odd, rp.REPORT_LINES_SQL))
+
+
+def test_equal_zips_go_by_the_value_before_unknown(spark, tmp_path):
+    """Made-up rows: five ZIPs and a missing one, all with one pair."""
+    zips = ["11111", None, "ZZ", "UNKNOWN", "22222", ' "x", '][::-1]
+    persons = spark.createDataFrame([(i, z, "NOT APPLICABLE", "Positive") for i, z in enumerate(zips)], "CRASH_ID long, DRVR_ZIP string, PRSN_HELMET_ID string, PRSN_ALC_RSLT_ID string")
+    units = spark.createDataFrame([(i, "PASSENGER CAR") for i in range(6)], "CRASH_ID long, VEH_BODY_STYL_ID string")
+    write_csv_report(questions.top_alcohol_zips(units, persons, k=6), str(tmp_path / "zips"))
+    lines = {r["line"]: r["fields"] for r in read_csv_report(spark, str(tmp_path / "zips")).collect()}
+    assert [lines[i] for i in range(7)] == [["DRVR_ZIP", "no_of_accidents"], [' "x", ', "1"], ["11111", "1"], ["22222", "1"], ["UNKNOWN", "1"], ["ZZ", "1"], ["UNKNOWN", "1"]]
