@@ -1,137 +1,141 @@
-"""The current crash table, maintained by merging report versions in
-arrival order.
+"""The current crash table, maintained by merging report versions in arrival
+order.
 
 The table holds one row per crash: its highest-version report. Merging is a
-``max`` by version, so it is idempotent (re-applying a batch changes
-nothing), a late-arriving lower version never replaces a higher one, and any
-cut of the arrivals into batches gives the same final table.
-
-Storage: ``<table>/snapshots/<n>`` holds successive versions of the table
-and ``<table>/_progress/<n>.json`` a one-line record naming the snapshot and
-the last batch it includes (written to a temporary name, then renamed). A snapshot is written completely before its progress
-record, so after a stop the newest record names a complete snapshot and the
-run resumes with the first batch after it.
+``max`` by version, so it is idempotent (re-applying a batch changes nothing), a
+late-arriving lower version never replaces a higher one, and any cut of the
+arrivals into batches gives the same final table.
+
+A merge writes only the batch. The table is a few parts that each hold the
+versions of some consecutive merges, and readers take the highest version over
+all of them. As soon as the newest parts hold as many rows as the one before
+them, they are merged with it, so parts stay few and each row is rewritten only
+about as often as the table doubles.
+
+Storage: ``<table>/parts/`` holds the parts and ``<table>/_progress/<seq>.json``
+one record per merge, written to a temporary name and then renamed, once its part
+is complete. A record names the part, the first merge it covers and the key of
+the last batch. After a stop, the records name complete parts and the run resumes
+with the first batch after them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashkit.functions.domain import as_utc_date
-from crashkit.operators.versions import current_crashes
+from crashkit.operators.versions import current_crashes, latest_rows
 from crashkit.session import path_exists, remove_own_folder, write_small_file
 
-PROGRESS_SCHEMA = "seq long, snapshot string, through string"
-
-
-def merge_current(current: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-    """The current table after merging ``arrivals`` (crash report rows).
-
-    Only crashes named by the arrivals can change. Their ids split the
-    table: rows of other crashes are copied through a map-only anti-join
-    (the id set is small per batch, so Spark broadcasts it when it is under
-    the size threshold, and falls back to a shuffle join when not), and only
-    the named crashes are regrouped with the arrivals."""
-    if current is None:
-        return current_crashes(arrivals)
-    arrivals = arrivals.select(*current.columns)
-    named = arrivals.select("CRASH_ID").distinct()
-    untouched = current.join(named, "CRASH_ID", "left_anti")
-    touched = current.join(named, "CRASH_ID", "left_semi")
-    return untouched.unionByName(current_crashes(touched.unionByName(arrivals)).select(*current.columns))
+PROGRESS_SCHEMA = "seq long, first_seq long, part string, rows long, through string"
 
 
 class CurrentCrashTable:
-    """A current crash table stored under ``path``."""
+    """A current crash table stored under ``path``, with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._made: list[str] = []
-        self._last: dict | None = None
-        self._loaded = False
-
-    def _progress(self) -> list[dict]:
-        folder = f"{self.path}/_progress"
-        if not path_exists(self.spark, folder):
-            return []
-        rows = self.spark.read.schema(PROGRESS_SCHEMA).json(f"{folder}/*.json").collect()
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
-    def last(self) -> dict | None:
-        """The newest progress record (read once, then kept up to date)."""
-        if not self._loaded:
-            progress = self._progress()
-            self._last = progress[-1] if progress else None
-            self._loaded = True
-        return self._last
+        self._made: set[str] = set()
+        self._parts: list[dict] | None = None
+
+    def parts(self) -> list[dict]:
+        """The records of the parts that make up the table, oldest first (read
+        once, then kept up to date)."""
+        if self._parts is None:
+            folder, self._parts = f"{self.path}/_progress", []
+            if path_exists(self.spark, folder):
+                records = self.spark.read.schema(PROGRESS_SCHEMA).json(f"{folder}/*.json").collect()
+                for record in sorted((r.asDict() for r in records), key=lambda r: -r["seq"]):
+                    if not self._parts or record["seq"] < self._parts[0]["first_seq"]:
+                        self._parts.insert(0, record)
+        return self._parts
 
     def read(self) -> DataFrame | None:
-        last = self.last()
-        return None if last is None else self.spark.read.parquet(last["snapshot"])
+        """The table, or None before the first merge."""
+        parts = self.parts()
+        return current_crashes(self._rows(parts)) if parts else None
+
+    def _rows(self, parts: list[dict]) -> DataFrame:
+        first = self.spark.read.parquet(parts[0]["part"])
+        return self.spark.read.schema(first.schema).parquet(*[p["part"] for p in parts])
 
     def applied_through(self) -> str | None:
         """The key of the last batch merged (e.g. a report date), or None."""
-        last = self.last()
-        return None if last is None else last["through"]
+        return self.parts()[-1]["through"] if self.parts() else None
+
+    def _new_part(self) -> str:
+        part = f"{self.path}/parts/{uuid.uuid4().hex}"
+        self._made.add(part)
+        return part
+
+    def _record(self, part: str, rows: int, through: str, replaces: int = 0) -> None:
+        """Add a part in place of the newest ``replaces`` ones."""
+        parts = self.parts()
+        seq = parts[-1]["seq"] + 1 if parts else 0
+        gone = parts[len(parts) - replaces :]
+        record = {"seq": seq, "first_seq": gone[0]["first_seq"] if gone else seq, "part": part, "rows": rows, "through": through}
+        write_small_file(self.spark, f"{self.path}/_progress/{seq:08d}.json", json.dumps(record) + "\n")
+        self._parts = [*parts[: len(parts) - replaces], record]
+        for old in gone:
+            if old["part"] in self._made:
+                remove_own_folder(self.spark, old["part"])
 
     def merge(self, arrivals: DataFrame, through: str) -> DataFrame:
         """Merge ``arrivals`` and record ``through`` as the last batch key."""
-        last = self.last()
-        seq = 0 if last is None else last["seq"] + 1
-        snapshot = f"{self.path}/snapshots/{seq:08d}"
-        current = None if last is None else self.spark.read.parquet(last["snapshot"])
-        merge_current(current, arrivals).write.mode("overwrite").parquet(snapshot)
-        record = json.dumps({"seq": seq, "snapshot": snapshot, "through": through})
-        write_small_file(self.spark, f"{self.path}/_progress/{seq:08d}.json", record + "\n")
-        if last is not None and last["snapshot"] in self._made:
-            remove_own_folder(self.spark, last["snapshot"])
-        self._made.append(snapshot)
-        self._last = {"seq": seq, "snapshot": snapshot, "through": through}
-        return self.spark.read.parquet(snapshot)
-
-
-def _batch_keys(arrivals: DataFrame, key: F.Column) -> list[str]:
-    return sorted(str(r[0]) for r in arrivals.select(key.alias("k")).distinct().collect())
-
-
-def crash_current_upsert(
-    crashes: DataFrame, table_path: str, days_per_merge: int = 1
-) -> DataFrame:
-    """Merge report versions into the current crash table at ``table_path``
-    in daily batches by the UTC date of ``REPORTED_TS``, in date order.
-
-    Only versions that the table does not hold yet are merged. A rerun after
-    a stop therefore resumes where the table stands, and rows of a day that was
-    merged before are still taken in when they arrive later. ``days_per_merge`` lets one merge cover several
-    consecutive daily batches; the result is the same, with fewer table
-    rewrites. Returns the final table.
+        part = self._new_part()
+        current_crashes(arrivals).write.parquet(part)
+        self._record(part, self.spark.read.parquet(part).count(), through)
+        self.compact()
+        return self.read()
+
+    def merge_each(self, arrivals: DataFrame, key: str) -> None:
+        """Merge ``arrivals`` as one batch for each value of the text column
+        ``key``, in ascending order. One Spark job writes all of them; each has
+        its own record."""
+        part = self._new_part()
+        latest = latest_rows(arrivals, [key, "CRASH_ID"], "VERSION_NBR").select(*arrivals.columns)
+        latest.hint("rebalance", key).write.partitionBy(key).parquet(part)
+        written = self.spark.read.schema(latest.schema).parquet(part)
+        for batch, rows in written.groupBy(key).count().orderBy(key).collect():
+            self._made.add(f"{part}/{key}={batch}")
+            self._record(f"{part}/{key}={batch}", rows, batch)
+        self.compact()
+
+    def compact(self) -> None:
+        """Merge the newest parts with the one before them for as long as they
+        hold at least as many rows."""
+        parts = self.parts()
+        taken, rows = 1, parts[-1]["rows"] if parts else 0
+        while taken < len(parts) and rows >= parts[-taken - 1]["rows"]:
+            rows += parts[-taken - 1]["rows"]
+            taken += 1
+        if taken > 1:
+            part = self._new_part()
+            current_crashes(self._rows(parts[-taken:])).write.parquet(part)
+            self._record(part, self.spark.read.parquet(part).count(), parts[-1]["through"], replaces=taken)
+
+
+def crash_current_upsert(crashes: DataFrame, table_path: str) -> DataFrame:
+    """Merge report versions into the current crash table at ``table_path`` in
+    daily batches by the UTC date of ``REPORTED_TS``, in date order, and return it.
+
+    Only versions that the table does not hold yet are merged. A rerun after a
+    stop therefore resumes where the table stands, and rows of a day that was
+    merged before are still taken in when they arrive later.
     """
-    spark = crashes.sparkSession
-    table = CurrentCrashTable(spark, table_path)
+    table = CurrentCrashTable(crashes.sparkSession, table_path)
     held = table.read()
     if held is not None:
         held = held.select("CRASH_ID", F.col("VERSION_NBR").alias("_held"))
         crashes = crashes.join(held, "CRASH_ID", "left").where(
             F.col("_held").isNull() | (F.col("VERSION_NBR") > F.col("_held"))
         ).select(*crashes.columns)
-    # Every batch re-reads the arrivals; keep them close while the run lasts.
-    crashes = crashes.persist(StorageLevel.MEMORY_AND_DISK)
     day = F.date_format(as_utc_date("REPORTED_TS"), "yyyy-MM-dd")
-    days = _batch_keys(crashes, day)
-    for i in range(0, len(days), days_per_merge):
-        chunk = days[i : i + days_per_merge]
-        lo = dt.datetime.fromisoformat(chunk[0]).replace(tzinfo=dt.timezone.utc)
-        hi = dt.datetime.fromisoformat(chunk[-1]).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-        batch = crashes.where((F.col("REPORTED_TS") >= F.lit(lo)) & (F.col("REPORTED_TS") < F.lit(hi)))
-        table.merge(batch, chunk[-1])
+    table.merge_each(crashes.withColumn("report_day", day), "report_day")
     result = table.read()
-    if result is None:
-        result = current_crashes(crashes.limit(0))
-    crashes.unpersist()
-    return result
+    return current_crashes(crashes.limit(0)) if result is None else result

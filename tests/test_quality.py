@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashkit.plans import current as cu
 from crashkit.plans import jobs
 from crashkit.plans import quality as qa
 from crashkit.plans.profiles import CURRENT_CRASHES_SQL
+from crashkit.sources.schema import table_schema
+from crashkit.streaming import crash_streams
 from table_checks import assert_same_rows, new_scratch, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -55,12 +59,11 @@ def test_current_upsert_daily_equals_single_pass_and_resumes(spark, small):
     table = os.path.join(new_scratch(), "current")
     # A first run that stops after the batches up to an early date.
     early = crashes.where("REPORTED_TS < timestamp'2021-04-01 00:00:00'")
-    cu.crash_current_upsert(early, table, days_per_merge=7)
+    cu.crash_current_upsert(early, table)
     stopped_at = cu.CurrentCrashTable(spark, table).applied_through()
     assert stopped_at is not None and stopped_at < "2021-04-01"
-    # The rerun over all arrivals resumes after that date, one day per merge
-    # for a stretch, then in larger steps.
-    got = cu.crash_current_upsert(crashes, table, days_per_merge=90)
+    # The rerun over all arrivals resumes after that date.
+    got = cu.crash_current_upsert(crashes, table)
     assert_same_rows(rows_of_spark(got), want)
     # Re-applying an early batch changes nothing.
     t = cu.CurrentCrashTable(spark, table)
@@ -68,10 +71,40 @@ def test_current_upsert_daily_equals_single_pass_and_resumes(spark, small):
     assert_same_rows(rows_of_spark(again), want)
 
 
-
-def test_current_upsert_one_day_per_merge(spark, small):
-    crashes = spark.read.parquet(os.path.join(small, "crashes.parquet"))
-    window = "REPORTED_TS < timestamp'2021-01-15 00:00:00'"
-    want = rows_of_sql(small, CURRENT_CRASHES_SQL.replace("FROM crashes", f"FROM crashes WHERE {window}"))
-    single = cu.crash_current_upsert(crashes.where(window), os.path.join(new_scratch(), "one"), days_per_merge=1)
-    assert_same_rows(rows_of_spark(single), want)
+def test_current_table_keeps_few_parts_and_one_record_a_day(spark, tmp_path):
+    """Made-up reports: five crashes a day, and a correction of the first one."""
+    start = dt.datetime(2022, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [(5 * d + i, 1, start + dt.timedelta(days=d)) for d in range(9) for i in range(5)]
+    rows += [(0, d + 2, start + dt.timedelta(days=d)) for d in range(9)]
+    reports = spark.createDataFrame(rows, "CRASH_ID long, VERSION_NBR int, REPORTED_TS timestamp")
+    table = str(tmp_path / "current")
+    for days in (1, 2, 3, 9):
+        merged = cu.crash_current_upsert(reports.where(F.col("REPORTED_TS") < F.lit(start + dt.timedelta(days=days))), table)
+        want = {c: 1 for c in range(5 * days)} | {0: days + 1}
+        assert {r["CRASH_ID"]: r["VERSION_NBR"] for r in merged.collect()} == want
+        # A new reader finds the same table.
+        again = cu.CurrentCrashTable(spark, table)
+        assert again.read().count() == 5 * days and again.applied_through() == f"2022-05-{days:02d}"
+        assert len(again.parts()) <= 3
+    records = spark.read.json(f"{table}/_progress/*.json").where("seq = first_seq").select("through").distinct()
+    assert records.count() == 9
+
+
+def test_correction_moves_a_fatal_crash_to_another_county(spark, tmp_path):
+    """Made-up reports of three fatal crashes on one day."""
+    at = dt.datetime(2022, 5, 1, 8, tzinfo=dt.timezone.utc)
+    schema = table_schema("crashes")
+
+    def land(*reports):
+        rows = [(c, v, at, at, county, *[None] * 7) for c, v, county in reports]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        crash_streams.stream_daily_fatal_alerts(spark, f"{tmp_path}/landing", persons, f"{tmp_path}/work", f"{tmp_path}/checkpoint")
+        return {tuple(r) for r in crash_streams.fatal_days(spark, f"{tmp_path}/work").collect()}
+
+    persons = spark.createDataFrame([(c, "KILLED") for c in (1, 2, 3, 4)], "CRASH_ID long, PRSN_INJRY_SEV_ID string")
+    day = at.date()
+    assert land((1, 1, "TRAVIS"), (2, 1, "TRAVIS"), (3, 1, "TRAVIS"), (9, 1, "TRAVIS")) == {("TRAVIS", day, 3)}
+    assert land((3, 2, "HARRIS")) == {("TRAVIS", day, 2)}
+    assert land((2, 2, "HARRIS")) == {("HARRIS", day, 2)}
+    raised = crash_streams.raised_alerts(spark, f"{tmp_path}/work").select("CNTY_NAME").collect()
+    assert sorted(r[0] for r in raised) == ["HARRIS", "TRAVIS"]
