@@ -5,19 +5,17 @@ letters, since long words are rarer. The hash of a term votes with that weight
 on 64 bits, and a bit is set where more than half of the weight is for it. The
 share of equal bits tells how alike two texts are.
 
-To find fingerprints within a Hamming radius r, the 64 bits are cut into more
-than r blocks. Two near fingerprints agree in all but r blocks, so there is one
-table for every choice of the blocks that may differ, in which the other blocks
-come first; near fingerprints stand under one lead in at least one table. More
-fingerprints get more blocks and thereby longer leads, so that the entries of a
-lead stay few.
+To find fingerprints within a Hamming radius r, the 64 bits are cut into 2r
+blocks. Two near fingerprints agree in all but r blocks, so there is one table for
+every choice of the blocks that may differ, in which the other blocks come first;
+near fingerprints stand under one lead in at least one table. A lead has 32 bits,
+so few unlike fingerprints share one even among billions.
 
 Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,14 +65,13 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / 64
 
 
-def leading_masks(count: int, radius: int) -> list[int]:
-    """For every block table, the bits of its lead. The number of blocks is the
-    least whose leads are long enough to tell ``count`` fingerprints apart."""
-    wanted = math.log2(max(count, 2))
-    blocks = next((b for b in range(radius + 1, 2 * radius + 3) if 64 * (b - radius) / b >= wanted), 2 * radius + 2)
+def leading_masks(radius: int) -> list[int]:
+    """For every block table, the bits of its lead: half of all blocks, so leads
+    have 32 bits at every radius."""
+    blocks = 2 * radius
     cuts = [round(64 * i / blocks) for i in range(blocks + 1)]
     masks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [_signed(sum(chosen)) for chosen in combinations(masks, blocks - radius)]
+    return [_signed(sum(chosen)) for chosen in combinations(masks, radius)]
 
 
 def link_near(points: DataFrame, radius: int = 3) -> DataFrame:
@@ -86,7 +83,7 @@ def link_near(points: DataFrame, radius: int = 3) -> DataFrame:
     leads. Only pairs which that has not put together are then looked for, so a
     dense group of near copies gives few links.
     """
-    tables = F.array(*[F.struct(F.lit(i).alias("table"), F.col("bits").bitwiseAND(F.lit(m)).alias("lead")) for i, m in enumerate(leading_masks(points.count(), radius))])
+    tables = F.array(*[F.struct(F.lit(i).alias("table"), F.col("bits").bitwiseAND(F.lit(m)).alias("lead")) for i, m in enumerate(leading_masks(radius))])
     posted = points.select("bits", F.explode(tables).alias("entry")).select("entry.table", "entry.lead", "bits")
     least = posted.groupBy("table", "lead").agg(F.min("bits").alias("least"))
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("least"))) <= radius
