@@ -28,6 +28,7 @@ from crashkit.functions.domain import (
 )
 from crashkit.operators.versions import current_crashes
 from crashkit.plans.profiles import PERSON, UNIT
+from crashkit.session import ensure_checkpoint_dir
 
 HOLD_OUT = 5
 
@@ -57,6 +58,9 @@ def _pipeline(categorical: list[str], numeric: list[str], reg: float = 0.01) ->
 def _fit_and_score(
     rows: DataFrame, key: list[str], categorical: list[str], numeric: list[str], model_path: str | None
 ) -> DataFrame:
+    # Fitting goes through the rows many times; they are worked out once.
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     train = rows.where(~is_test() & F.col("label").isNotNull())
     model = _pipeline(categorical, numeric).fit(train)
     if model_path:
@@ -81,8 +85,9 @@ PERSON_NUMERIC = ["charges", "speed_charges", "units_in_crash", "persons_in_unit
 
 def person_features(persons: DataFrame, units: DataFrame, crashes: DataFrame, charges: DataFrame) -> DataFrame:
     """One row per person: the label (1 killed or incapacitated, 0 other
-    known severity, NULL when unknown) and the model's inputs. Every side
-    is reduced to one row per unit or crash before it meets the persons."""
+    known severity, NULL when unknown) and the model's inputs. What is known of
+    a crash first meets its units, and persons meet their unit: a pile-up with a
+    large share of all persons is spread over its units."""
     sev = F.col("PRSN_INJRY_SEV_ID")
     label = F.when(sev.isin(*SEVERE_SEVERITIES), 1.0).when(sev.isNotNull() & (sev != "UNKNOWN"), 0.0)
     people = persons.select(
@@ -98,13 +103,12 @@ def person_features(persons: DataFrame, units: DataFrame, crashes: DataFrame, ch
         F.count(F.lit(1)).alias("charges"),
         F.count(F.when(text.contains("SPEED") | text.contains("VELOCIDAD"), 1)).alias("speed_charges"),
     )
-    rows = (
-        people.join(unit, UNIT, "left")
-        .join(per_unit, UNIT, "left")
+    occupied = (
+        per_unit.join(unit, UNIT, "left")
         .join(per_crash_units, "CRASH_ID", "left")
         .join(cur.drop("VERSION_NBR"), "CRASH_ID", "left")
-        .join(per_person_charges, PERSON, "left")
     )
+    rows = people.join(occupied, UNIT).join(per_person_charges, PERSON, "left")
     return rows.select(
         *PERSON,
         label.alias("label"),

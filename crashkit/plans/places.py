@@ -72,6 +72,9 @@ def crash_location_kmeans(crashes: DataFrame, k: int = 12, max_rounds: int = 100
 
 def county_stratified_sample(crashes: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """A reproducible sample of current crashes for manual review: per county
-    max(1, round(n * fraction)) crashes, each equally likely."""
-    cur = current_crashes(crashes)
-    return stratified_sample(cur, ["CNTY_NAME"], "CRASH_ID", fraction, seed)
+    max(1, round(n * fraction)) crashes, each equally likely.
+
+    The draw needs only ids and counties; whole rows are fetched for the sample."""
+    placed = current_crashes(crashes, ["CNTY_NAME"])
+    drawn = stratified_sample(placed, ["CNTY_NAME"], "CRASH_ID", fraction, seed).select("CRASH_ID")
+    return current_crashes(crashes.join(drawn, "CRASH_ID", "left_semi"))

@@ -228,9 +228,11 @@ def crash_correction_audit(crashes: DataFrame) -> DataFrame:
     the sorted names of the columns that differ from the next lower version
     present; NULL equals NULL. Repeats count once.
 
-    Rows are shuffled once, by crash: removing repeats and comparing with
-    the previous version both work within that partitioning."""
-    versions = crashes.repartition("CRASH_ID").distinct()
+    Only the rows of crashes with more than one version are shuffled, once:
+    removing repeats and comparing with the previous version both work within
+    that partitioning."""
+    corrected = crashes.groupBy("CRASH_ID").agg(F.min("VERSION_NBR").alias("_first"), F.max("VERSION_NBR").alias("_last")).where("_first < _last")
+    versions = crashes.join(corrected, "CRASH_ID", "left_semi").repartition("CRASH_ID").distinct()
     w = Window.partitionBy("CRASH_ID").orderBy("VERSION_NBR")
     prev = {c: F.lag(c).over(w) for c in AUDITED_COLUMNS}
     changed = F.filter(
