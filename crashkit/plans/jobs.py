@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashkit.plans import current as cu
+from crashkit.plans import density as dn
 from crashkit.plans import factors as fc
 from crashkit.plans import history as hs
 from crashkit.plans import models as ml
@@ -19,12 +20,14 @@ from crashkit.plans import places as pl
 from crashkit.plans import profiles as pr
 from crashkit.plans import quality as qa
 from crashkit.plans import questions as q
+from crashkit.plans import release as rl
 from crashkit.plans import report as rp
 from crashkit.plans import secondary as sc
 from crashkit.plans import texts as tx
 from crashkit.plans import timeline as tl
 from crashkit.plans import vehicles as vh
 from crashkit.session import work_folder
+from crashkit.sources.schema import TABLE_COLUMNS
 from crashkit.sources.tables import CrashTables
 
 
@@ -351,6 +354,10 @@ def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
     return sc.secondary_crashes(_t(spark, folder).crashes)
 
 
+def crash_density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return dn.crash_density_clusters(_t(spark, folder).crashes)
+
+
 def fatal_factor_combinations(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return fc.fatal_factor_combinations(t.crashes, t.units, t.persons)
@@ -371,3 +378,23 @@ def driver_crash_history(spark: SparkSession, folder: str) -> DataFrame:
 def driver_next_crash_survival(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return hs.driver_next_crash_survival(t.drivers, t.crashes, t.charges)
+
+
+def monthly_county_report_lag_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return tl.monthly_county_report_lag_trend(_t(spark, folder).crashes)
+
+
+def unreported_crash_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return tl.unreported_crash_estimate(_t(spark, folder).crashes)
+
+
+# Release ----------------------------------------------------------------
+
+
+def extract_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return rl.extract_column_profile(_all(_t(spark, folder), list(TABLE_COLUMNS)))
+
+
+def person_public_release(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return rl.person_public_release(t.persons, t.crashes, output or work_folder(spark, "person_public_release"))

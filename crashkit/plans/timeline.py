@@ -11,7 +11,9 @@ aggregated row, never by a cartesian join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashkit.functions.domain import as_utc_date, is_alcohol_positive, utc_hour
@@ -192,10 +194,10 @@ def crash_report_lags(crashes: DataFrame) -> DataFrame:
     row = F.max_by(F.struct("CNTY_NAME", "CRASH_TS"), "VERSION_NBR")
     per = crashes.groupBy("CRASH_ID").agg(row.alias("_r"), F.min("REPORTED_TS").alias("_first"))
     lag = (F.unix_micros("_first") - F.unix_micros(F.col("_r.CRASH_TS"))) / F.lit(3_600_000_000.0)
-    return per.select("CRASH_ID", F.col("_r.CNTY_NAME").alias("CNTY_NAME"), lag.alias("lag_hours"))
+    return per.select("CRASH_ID", "_r.CNTY_NAME", "_r.CRASH_TS", F.col("_first").alias("first_reported"), lag.alias("lag_hours"))
 
 
-LAGS_SQL = f"""SELECT cur.CNTY_NAME,
+LAGS_SQL = f"""SELECT cur.CNTY_NAME, cur.CRASH_TS, f.first_ts,
   (epoch_us(f.first_ts) - epoch_us(cur.CRASH_TS)) / 3600000000.0 AS lag_hours
 FROM ({CURRENT_CRASHES_SQL}) cur
 JOIN (SELECT CRASH_ID, MIN(REPORTED_TS) AS first_ts FROM crashes GROUP BY 1) f USING (CRASH_ID)"""
@@ -241,3 +243,83 @@ def approx_report_lag_quantiles(crashes: DataFrame, accuracy: int = 10_000) -> D
         F.percentile_approx("lag_hours", [0.5, 0.9], accuracy).alias("_q"),
     )
     return q.select("CNTY_NAME", "crashes", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+
+
+def _month_number(ts: str) -> Column:
+    """UTC calendar months since January of the year 0."""
+    day = as_utc_date(ts)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _first_day(month_number: Column) -> Column:
+    return F.make_date(F.floor(month_number / 12).cast("int"), (month_number % 12 + 1).cast("int"), F.lit(1))
+
+
+def monthly_county_report_lag_trend(crashes: DataFrame) -> DataFrame:
+    """Exact median delay from crash to first report per county and month of the
+    crash, and its change from the month before (below 0: faster), if that has
+    crashes."""
+    lags = crash_report_lags(crashes).withColumn("_month", _month_number("CRASH_TS"))
+    found = exact_quantiles(lags, ["CNTY_NAME", "_month"], "lag_hours", {"p50_hours": 0.5}, "crashes", spread=True)
+    # One row for each month of a county.
+    before = Window.partitionBy("CNTY_NAME").orderBy("_month").rangeBetween(-1, -1)
+    return found.select(
+        "CNTY_NAME", _first_day(F.col("_month")).alias("month"), "crashes", "p50_hours",
+        (F.col("p50_hours") - F.first("p50_hours").over(before)).alias("change_hours"),
+    )
+
+
+MONTHLY_COUNTY_REPORT_LAG_TREND_SQL = f"""
+WITH l AS (SELECT CNTY_NAME, CAST(date_trunc('month', timezone('UTC', CRASH_TS)) AS DATE) AS month, lag_hours FROM ({LAGS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY CNTY_NAME, month ORDER BY lag_hours) AS pos, COUNT(*) OVER (PARTITION BY CNTY_NAME, month) AS n FROM l),
+m AS (SELECT CNTY_NAME, month, MAX(n) AS crashes, MAX(lag_hours) FILTER (WHERE pos = (n + 1) // 2) AS p50_hours FROM r GROUP BY 1, 2)
+SELECT a.CNTY_NAME, a.month, a.crashes, a.p50_hours, a.p50_hours - b.p50_hours AS change_hours
+FROM m a LEFT JOIN m b ON a.CNTY_NAME = b.CNTY_NAME AND b.month = a.month - INTERVAL 1 MONTH
+"""
+
+
+def unreported_crash_estimate(crashes: DataFrame, year: int = 2024, month: int = 1) -> DataFrame:
+    """How many crashes of each month before the given one are still to be reported.
+
+    Past months tell by how much the number of reported crashes grows from one
+    month of age to the next. Each month is carried on from its own age by these
+    factors. ``received_later`` counts what did arrive afterwards, as a check.
+    """
+    spark, last = crashes.sparkSession, year * 12 + month - 2
+    grown = crash_report_lags(crashes).select(_month_number("CRASH_TS").alias("month"), _month_number("first_reported").alias("received"))
+    # A row for each month and age: as small as the time covered is long.
+    counted = grown.where(F.col("month") <= last).groupBy("month", F.greatest(F.col("received") - F.col("month"), F.lit(0)).alias("age")).count().collect()
+    known: dict[int, dict[int, int]] = {}
+    for of_month, age, n in counted:
+        known.setdefault(of_month, {})[age] = n
+
+    def by_age(of_month: int, age: int) -> int:
+        return sum(n for a, n in known[of_month].items() if a <= age)
+
+    oldest = max((last - m for m in known), default=0)
+    factors = []
+    for age in range(oldest):
+        old_enough = [m for m in known if last - m > age]
+        before = sum(by_age(m, age) for m in old_enough)
+        factors.append(sum(by_age(m, age + 1) for m in old_enough) / before if before else 1.0)
+    rows = []
+    for of_month in sorted(known):
+        reported = by_age(of_month, last - of_month)
+        if reported:
+            rows.append((of_month, reported, math.prod(factors[last - of_month :], start=float(reported)), sum(known[of_month].values()) - reported))
+    found = spark.createDataFrame(rows, "month int, reported long, expected_total double, received_later long")
+    return found.withColumn("month", _first_day(F.col("month")))
+
+
+UNREPORTED_CRASH_ESTIMATE_SQL = f"""
+WITH l AS (SELECT date_diff('month', DATE '0001-01-01', CAST(timezone('UTC', CRASH_TS) AS DATE)) AS m,
+    date_diff('month', DATE '0001-01-01', CAST(timezone('UTC', first_ts) AS DATE)) AS r FROM ({LAGS_SQL})),
+e AS (SELECT date_diff('month', DATE '0001-01-01', DATE '2023-12-01') AS last),
+g AS (SELECT m, greatest(r - m, 0) AS age, last - m AS known FROM l, e WHERE m <= last),
+ages AS (SELECT unnest(range((SELECT MAX(known) + 1 FROM g))) AS a),
+f AS (SELECT a, COALESCE(COUNT(*) FILTER (age <= a + 1) / NULLIF(COUNT(*) FILTER (age <= a), 0), 1) AS factor FROM ages LEFT JOIN g ON known > a GROUP BY a),
+c AS (SELECT m, known, COUNT(*) FILTER (age <= known) AS reported, COUNT(*) FILTER (age > known) AS received_later FROM g GROUP BY 1, 2)
+SELECT CAST(DATE '0001-01-01' + to_months(CAST(m AS INTEGER)) AS DATE) AS month, reported,
+  reported * (SELECT product(factor) FROM f WHERE a >= known) AS expected_total, received_later
+FROM c WHERE reported > 0
+"""

@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from crashkit.plans import factors, history, jobs, secondary
+from crashkit.plans import factors, history, jobs, release, secondary, timeline
 from crashkit.sources.schema import table_schema
 from table_checks import assert_same_rows, new_scratch, rows_of_spark, rows_of_sql
 
@@ -24,6 +24,10 @@ CRASH = "CRASH_ID long, VERSION_NBR int, CRASH_TS timestamp, REPORTED_TS timesta
     (jobs.driver_crash_history, history.DRIVER_CRASH_HISTORY_SQL),
     (jobs.driver_next_crash_survival, history.DRIVER_NEXT_CRASH_SURVIVAL_SQL),
     (jobs.secondary_crashes, secondary.SECONDARY_CRASHES_SQL),
+    (jobs.monthly_county_report_lag_trend, timeline.MONTHLY_COUNTY_REPORT_LAG_TREND_SQL),
+    (jobs.unreported_crash_estimate, timeline.UNREPORTED_CRASH_ESTIMATE_SQL),
+    (jobs.extract_column_profile, release.EXTRACT_COLUMN_PROFILE_SQL),
+    (jobs.person_public_release, release.PERSON_PUBLIC_RELEASE_SQL),
 ])
 def test_equals_sql(spark, data_dir, job, sql, folder):
     path = os.path.join(data_dir, folder)
@@ -146,3 +150,16 @@ def test_pile_up_with_very_many_factors(spark):
     }
     assert {(r["fatal_crashes"], r["fatal_rate"], r["lift"]) for r in found} == {(0, 0.0, None)}
     assert factors.fatal_factor_combinations(crashes.limit(0), spark.createDataFrame(units, schema), persons).count() == 0
+
+
+def test_estimate_of_unreported_crashes_by_hand(spark):
+    """Made-up crashes of three months; of the first month one in four is reported
+    a month late, and one crash of the last month arrives after the estimate."""
+    times = [("2023-10-05", "2023-10-06")] * 3 + [("2023-10-05", "2023-11-02")] + [("2023-11-05", "2023-11-06")] * 6 + [("2023-11-05", "2023-12-30")] * 2
+    times += [("2023-12-31", "2023-12-31")] * 9 + [("2023-12-31", "2024-01-01"), ("2024-01-01", "2024-01-02")]
+    stamp = lambda day: dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    rows = [(i, 1, stamp(a), stamp(b), "TRAVIS") for i, (a, b) in enumerate(times)]
+    crashes = spark.createDataFrame(rows, "CRASH_ID long, VERSION_NBR int, CRASH_TS timestamp, REPORTED_TS timestamp, CNTY_NAME string")
+    found = [(r["month"].month, r["reported"], round(r["expected_total"], 9), r["received_later"]) for r in timeline.unreported_crash_estimate(crashes).orderBy("month").collect()]
+    # From age 0 to 1, nine crashes became twelve; from 1 to 2 nothing was added.
+    assert found == [(10, 4, 4.0, 0), (11, 8, 8.0, 0), (12, 9, 12.0, 1)]
