@@ -1,8 +1,8 @@
 """Removing lines that repeat or nearly repeat earlier lines of the corpus.
 
-A line is the set of its word shingles, and two lines match when the Jaccard
-similarity of their sets reaches a threshold. A long line of few words, as in
-scripts written without spaces, is one shingle. The join is exact:
+A line is the set of its runs of five words, and two lines match when the Jaccard
+similarity of their sets reaches a threshold. A line of fewer words is one run, so
+short lines match when they have the same words. The join is exact:
 
 * Equal lines are one line, standing where it first occurs.
 * The shingles of a line are put in one order for all lines, rarest first. Two
@@ -32,9 +32,6 @@ from pyspark.sql import functions as F
 from crashkit.llm.stored import stored
 
 SHINGLE_WORDS = 5
-# A line of fewer words is one shingle from this size on. In UTF-8 it is about
-# twenty characters of Chinese, Japanese or Thai.
-LONG_LINE_BYTES = 60
 RARITY_BUCKETS = 1 << 17
 # Rows of a few numbers up to this count are broadcast; more are shuffled.
 BROADCAST_ROWS = 1_000_000
@@ -50,22 +47,26 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    """Hashes of the lower-cased words between spaces, in order."""
+    return F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda word: F.xxhash64(word))
 
 
-def _shingle(words: Column, word: Column, at: Column) -> Column:
-    return F.xxhash64(word, *[F.get(words, at + k) for k in range(1, SHINGLE_WORDS)])
+def _shingle(words: Column, at: Column) -> Column:
+    """The hash of a run of words; behind the end of the line there are none."""
+    return F.xxhash64(*[F.get(words, at + k) for k in range(SHINGLE_WORDS)])
+
+
+def _last_shingle(words: Column) -> Column:
+    return F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))
 
 
 def shingle_set(line: Column) -> Column:
-    """Hashes of all runs of five lower-cased words between spaces. A line of
-    fewer words has one hash of them all if it is long, else none."""
+    """Hashes of all runs of five words, or one of all words if there are fewer.
+    A line without words has none."""
 
     def shingles(words: Column) -> Column:
-        hashes = F.transform(words, lambda word, i: _shingle(words, word, i))
-        runs = F.array_distinct(F.slice(hashes, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0))))
-        whole = F.size(words).between(1, SHINGLE_WORDS - 1) & (F.octet_length(line) >= LONG_LINE_BYTES)
-        return F.when(whole, F.array(F.xxhash64(words))).otherwise(runs)
+        runs = F.transform(F.slice(words, 1, _last_shingle(words) + 1), lambda _, i: _shingle(words, i))
+        return F.array_distinct(runs)
 
     return _let(_words(line), shingles)
 
@@ -81,8 +82,8 @@ def _rarity(texts: DataFrame) -> Column:
     words = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(_words(F.col("line")).alias("words"))
     found = (
         words.select("words", F.posexplode("words").alias("at", "word"))
-        .where(F.col("at") <= F.size("words") - SHINGLE_WORDS)
-        .select(_bucket(_shingle(F.col("words"), F.col("word"), F.col("at"))).alias("bucket"))
+        .where(F.col("at") <= _last_shingle(F.col("words")))
+        .select(_bucket(_shingle(F.col("words"), F.col("at"))).alias("bucket"))
     )
     counts = found.groupBy("bucket").count().collect()
     average = sum(n for _, n in counts) / RARITY_BUCKETS
@@ -118,8 +119,8 @@ def _matches(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, line``: every line (counted from 0) that matches an earlier one,
-    in order of document id and place. Short lines of fewer than five words have
-    no shingles and are never removed, nor are lines of null texts or ids."""
+    in order of document id and place. Lines without words are never removed, nor
+    are those of null texts or ids."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     place = F.struct("doc_id", "line")
