@@ -71,6 +71,17 @@ def as_utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))
 
 
+def month_number(ts: Column | str) -> Column:
+    """UTC calendar months since January of the year 0."""
+    day = as_utc_date(ts)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_start(number: Column) -> Column:
+    """The first day of a month given by ``month_number``."""
+    return F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """UTC hour of day (0 to 23) of a timestamp."""
     return F.pmod(F.floor(F.unix_seconds(_c(ts)) / 3600), F.lit(24)).cast("int")

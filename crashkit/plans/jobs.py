@@ -22,6 +22,7 @@ from crashkit.plans import quality as qa
 from crashkit.plans import questions as q
 from crashkit.plans import release as rl
 from crashkit.plans import report as rp
+from crashkit.plans import report_history as rh
 from crashkit.plans import secondary as sc
 from crashkit.plans import texts as tx
 from crashkit.plans import timeline as tl
@@ -322,6 +323,11 @@ def crash_report_run(spark: SparkSession, folder: str, output: str | None = None
     return rp.crash_report_run(spark, rp.extract_paths(folder), rp.report_paths(root))
 
 
+def report_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return rh.report_history(t.crashes, t.units, t.persons, t.charges, t.damages, output or work_folder(spark, "report_history"))
+
+
 # Models -----------------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ like the extracts; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashkit.operators.pairs import pair_counts, side_counts, total_pairs
@@ -152,6 +152,17 @@ ORDER BY n DESC, zip ASC NULLS LAST LIMIT 5
 """
 
 
+def severe_and_insured() -> Column:
+    """Whether a unit is insured and rated damage level 5 to 7. One whose first
+    damage scale is NULL or ``NA`` never is, even when the second is severe."""
+    s1, s2 = F.col("VEH_DMAG_SCL_1_ID"), F.col("VEH_DMAG_SCL_2_ID")
+    return (
+        (s1 != "NA")
+        & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
+        & (s1.isin(*SEVERE_DAMAGE_LEVELS) | s2.isin(*SEVERE_DAMAGE_LEVELS))
+    )
+
+
 def severe_insured_no_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Distinct crashes with no damaged-property row that have an insured unit
     rated damage level 5 to 7.
@@ -159,13 +170,7 @@ def severe_insured_no_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
     A unit whose first damage scale is NULL or ``NA`` never qualifies, even
     when the second is severe; any damages row excludes its crash.
     """
-    s1, s2 = F.col("VEH_DMAG_SCL_1_ID"), F.col("VEH_DMAG_SCL_2_ID")
-    qualifies = (
-        (s1 != "NA")
-        & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
-        & (s1.isin(*SEVERE_DAMAGE_LEVELS) | s2.isin(*SEVERE_DAMAGE_LEVELS))
-    )
-    crashes = units.where(qualifies).select("CRASH_ID").distinct()
+    crashes = units.where(severe_and_insured()).select("CRASH_ID").distinct()
     kept = crashes.join(damages.select("CRASH_ID"), "CRASH_ID", "left_anti")
     return kept.agg(F.count(F.lit(1)).alias("distinct_crash_id_with_noDamage"))
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashkit.functions.domain import as_utc_date, is_alcohol_positive, utc_hour
+from crashkit.functions.domain import as_utc_date, is_alcohol_positive, month_number, month_start, utc_hour
 from crashkit.operators.quantiles import exact_quantiles
 from crashkit.operators.ranking import competition_rank
 from crashkit.operators.versions import current_crashes
@@ -245,26 +245,16 @@ def approx_report_lag_quantiles(crashes: DataFrame, accuracy: int = 10_000) -> D
     return q.select("CNTY_NAME", "crashes", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
 
 
-def _month_number(ts: str) -> Column:
-    """UTC calendar months since January of the year 0."""
-    day = as_utc_date(ts)
-    return F.year(day) * 12 + F.month(day) - 1
-
-
-def _first_day(month_number: Column) -> Column:
-    return F.make_date(F.floor(month_number / 12).cast("int"), (month_number % 12 + 1).cast("int"), F.lit(1))
-
-
 def monthly_county_report_lag_trend(crashes: DataFrame) -> DataFrame:
     """Exact median delay from crash to first report per county and month of the
     crash, and its change from the month before (below 0: faster), if that has
     crashes."""
-    lags = crash_report_lags(crashes).withColumn("_month", _month_number("CRASH_TS"))
+    lags = crash_report_lags(crashes).withColumn("_month", month_number("CRASH_TS"))
     found = exact_quantiles(lags, ["CNTY_NAME", "_month"], "lag_hours", {"p50_hours": 0.5}, "crashes", spread=True)
     # One row for each month of a county.
     before = Window.partitionBy("CNTY_NAME").orderBy("_month").rangeBetween(-1, -1)
     return found.select(
-        "CNTY_NAME", _first_day(F.col("_month")).alias("month"), "crashes", "p50_hours",
+        "CNTY_NAME", month_start(F.col("_month")).alias("month"), "crashes", "p50_hours",
         (F.col("p50_hours") - F.first("p50_hours").over(before)).alias("change_hours"),
     )
 
@@ -286,7 +276,7 @@ def unreported_crash_estimate(crashes: DataFrame, year: int = 2024, month: int =
     factors. ``received_later`` counts what did arrive afterwards, as a check.
     """
     spark, last = crashes.sparkSession, year * 12 + month - 2
-    grown = crash_report_lags(crashes).select(_month_number("CRASH_TS").alias("month"), _month_number("first_reported").alias("received"))
+    grown = crash_report_lags(crashes).select(month_number("CRASH_TS").alias("month"), month_number("first_reported").alias("received"))
     # A row for each month and age: as small as the time covered is long.
     counted = grown.where(F.col("month") <= last).groupBy("month", F.greatest(F.col("received") - F.col("month"), F.lit(0)).alias("age")).count().collect()
     known: dict[int, dict[int, int]] = {}
@@ -308,7 +298,7 @@ def unreported_crash_estimate(crashes: DataFrame, year: int = 2024, month: int =
         if reported:
             rows.append((of_month, reported, math.prod(factors[last - of_month :], start=float(reported)), sum(known[of_month].values()) - reported))
     found = spark.createDataFrame(rows, "month int, reported long, expected_total double, received_later long")
-    return found.withColumn("month", _first_day(F.col("month")))
+    return found.withColumn("month", month_start(F.col("month")))
 
 
 UNREPORTED_CRASH_ESTIMATE_SQL = f"""
