@@ -6,7 +6,8 @@ two points is never more than the number of differing bits. Points within that
 distance are found on grids: with 7 groups of segments and a distance of 4, at
 least 3 groups agree exactly, so both points lie in one cell of the grid over
 those groups. Pairs of a cell are filtered by Manhattan distance and then
-verified bit by bit.
+verified bit by bit. More fingerprints get more groups, whose cells are finer, so
+that unlike points rarely share one.
 
 Equal fingerprints are one point. Fingerprints that agree outside one run of
 four bits are linked beforehand, through the least of them, and pairs already
@@ -98,15 +99,23 @@ def manhattan(a: Column, b: Column) -> Column:
     return F.bit_count(low) + 2 * F.bit_count(high.bitwiseAND(F.bitwise_not(low)))
 
 
-def grid_masks(max_bits: int) -> list[int]:
-    """For every grid, the bits of the segment groups that it looks at."""
+def grid_groups(max_bits: int, count: int) -> int:
+    """How many groups of segments tell ``count`` random fingerprints apart in the
+    cells of one grid. Two counts of random segments agree in 3 of 8 cases."""
     groups = max_bits + 3
+    while groups < 32 and (8 / 3) ** (32 * (groups - max_bits) / groups) < count:
+        groups += 1
+    return groups
+
+
+def grid_masks(max_bits: int, groups: int) -> list[int]:
+    """For every grid, the bits of the segment groups that it looks at."""
     cuts = [round(i * 32 / groups) * 2 for i in range(groups + 1)]
     masks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [_signed(sum(chosen)) for chosen in combinations(masks, 3)]
+    return [_signed(sum(chosen)) for chosen in combinations(masks, groups - max_bits)]
 
 
-def link_fingerprints(points: DataFrame, max_bits: int = 4) -> DataFrame:
+def link_fingerprints(points: DataFrame, max_bits: int = 4, groups: int | None = None) -> DataFrame:
     """Links ``(a, b)`` between the distinct fingerprints ``bits`` of ``points``
     that join up exactly those that chains of at most ``max_bits`` differing
     bits connect."""
@@ -122,7 +131,8 @@ def link_fingerprints(points: DataFrame, max_bits: int = 4) -> DataFrame:
         labelled = near.groupBy("bits").agg(F.min("least").alias("label")).checkpoint()
         links = labelled.where("bits <> label").select(F.col("bits").alias("a"), F.col("label").alias("b"))
     counts = segment_counts(F.col("bits"))
-    cells = F.explode(F.array(*[F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(m))) for i, m in enumerate(grid_masks(max_bits))]))
+    masks = grid_masks(max_bits, groups or grid_groups(max_bits, points.count()))
+    cells = F.explode(F.array(*[F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(m))) for i, m in enumerate(masks)]))
     posted = labelled.select(cells.alias("cell"), "bits", "label")
     a, b = posted.alias("a"), posted.alias("b")
     found = a.join(
