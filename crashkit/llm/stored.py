@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from crashkit.session import work_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from crashkit.session import remove_own_folder, work_folder
+
+_own_tables: ContextVar[list[str] | None] = ContextVar("own_tables", default=None)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written once and read again, so that neither a lost executor nor
     a second use computes them anew."""
     path = work_folder(rows.sparkSession, name)
+    own = _own_tables.get()
+    if own is not None:
+        own.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def stored_meanwhile(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside the block at its end.
+    Results must be written by then."""
+    before = _own_tables.set([])
+    try:
+        yield
+    finally:
+        for path in _own_tables.get():
+            remove_own_folder(spark, path)
+        _own_tables.reset(before)
