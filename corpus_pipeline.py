@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashkit.llm import decontamination, line_dedup, packing, quality, simhash
 from crashkit.llm.queries import tokenizer_file
+from crashkit.llm.stored import stored_meanwhile
 from crashkit.session import work_folder
 from crashkit.sources.tables import read_table
 
@@ -52,10 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
+    """Apply all stages to the documents of ``folder``; one row for each piece of a
+    kept document, as ``packing.pack_documents`` gives them.
+
+    Null texts count as empty, and of all documents that are or become empty one
+    stays. Rows that share an id are documents of their own, but lose the same
+    repeated lines; rows without an id keep their lines. Further columns are
+    carried along up to the packing. No documents give no rows.
+    """
     out = work_folder(spark, "corpus_pipeline")
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
+        with stored_meanwhile(spark):
+            stage(spark, docs, folder).write.parquet(f"{out}/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
     return docs
