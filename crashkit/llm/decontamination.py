@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashkit.llm.batches import text_slices
@@ -198,18 +200,24 @@ def remove_contaminated(
 ) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark window; all other
     rows and all columns as they are. Rows without a text stay."""
-    kept = docs
-    for block in _benchmark_blocks(benchmark, item_col, item_text_col):
+
+    def leaks(block: list[tuple[str, str]]) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(WindowSet(block, window))
 
         @F.pandas_udf("boolean")
-        def clean(texts, shared=shared):
-            import pandas as pd
+        def holds_window(texts: pd.Series) -> pd.Series:
+            return pd.Series([bool(shared.value.search(words_of(t or ""))[0]) for t in texts], dtype=bool)
 
-            return pd.Series([not shared.value.search(words_of(t or ""))[0] for t in texts], dtype=bool)
+        return holds_window(F.col(text_col))
 
-        kept = kept.where(clean(F.col(text_col)))
-    return kept
+    blocks = _benchmark_blocks(benchmark, item_col, item_text_col)
+    begun = list(islice(blocks, 2))
+    if len(begun) == 1:
+        return docs.where(~leaks(begun[0]))
+    # Each block is searched by tasks of its own, which hold no other.
+    numbered = stored(docs.withColumn("_leak_row", F.monotonically_increasing_id()), "numbered_documents")
+    found = [numbered.where(leaks(block)).select("_leak_row") for block in chain(begun, blocks)]
+    return numbered.join(reduce(DataFrame.union, found), "_leak_row", "left_anti").select(docs.columns)
 
 
 def contamination_report(hits: DataFrame) -> DataFrame:
