@@ -8,22 +8,30 @@ import numpy as np
 import pyarrow as pa
 
 # Characters of text handled at once inside a task. Only memory depends on it.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
+
+
+def slices(texts: list[str], chars: int = SLICE_CHARS, count: int = 1 << 62) -> Iterator[list[str]]:
+    """``texts`` in lists of about ``chars`` characters and at most ``count``
+    texts, or one text."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and (held + len(text) > chars or i - first == count):
+            yield texts[first:i]
+            first, held = i, 0
+        held += len(text)
+    if first < len(texts):
+        yield texts[first:]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Consecutive rows of ``batches`` with their texts (null becomes empty),
-    cut so that a slice holds about ``SLICE_CHARS`` characters, or one row."""
+    """Consecutive rows of ``batches`` with their texts (null becomes empty), cut
+    by ``slices``."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(text_at).to_pylist()]
-        first, chars = 0, 0
-        for i, text in enumerate(texts):
-            if i > first and chars + len(text) > SLICE_CHARS:
-                yield batch.slice(first, i - first), texts[first:i]
-                first, chars = i, 0
-            chars += len(text)
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+        first = 0
+        for texts in slices([t or "" for t in batch.column(text_at).to_pylist()]):
+            yield batch.slice(first, len(texts)), texts
+            first += len(texts)
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

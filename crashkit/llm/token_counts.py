@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashkit.llm.batches import text_slices
-from crashkit.llm.tokens import REMEMBERED_PIECES, PieceTable, cut_at_white_space, cut_before_spaces
+from crashkit.llm.tokens import REMEMBERED_BYTES, PieceTable, cut_at_white_space, cut_before_spaces, piece_text
 
 NO_PAIR = np.iinfo(np.int32).max
 
@@ -121,7 +121,7 @@ class MergeCounter:
         counts = np.zeros(len(new), np.int64)
         words, owner = [], []
         for k, piece in enumerate(new):
-            text = piece.decode("utf-8", "replace") if isinstance(piece, bytes) else piece
+            text = piece_text(piece)
             parts = [text]
             if self.special and "<" in text:
                 parts = self.special.split(text)
@@ -139,7 +139,7 @@ class MergeCounter:
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""
-        if len(self.table) > REMEMBERED_PIECES:
+        if self.table.bytes > REMEMBERED_BYTES:
             self._forget()
         pieces = [self.cut(t) for t in texts]
         numbers = self.table.numbers([p for text in pieces for p in text])

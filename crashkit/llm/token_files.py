@@ -163,7 +163,8 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 with store.open_input_stream(path) as source, pa.ipc.open_stream(source) as stream:
                     yield from _documents(stream, first_id)
 
-    spread = manifest.select("file", "first_id").repartition(F.col("file"))
+    # With a number of its own, Spark does not merge the few rows into one task.
+    spread = manifest.select("file", "first_id").repartition(max(1, manifest.count()), "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

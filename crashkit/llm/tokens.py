@@ -3,23 +3,30 @@
 Encoding is the expensive step and most pieces of a corpus repeat. A text is
 cut where the tokenizer always starts a new token whatever stands around it,
 so the ids of the text are the ids of its pieces in a row. Every task keeps the
-pieces it has seen, in a table of bounded size.
+pieces it has seen, in a table whose memory is bounded.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from crashkit.llm.batches import ragged_take
+from crashkit.llm.batches import ragged_take, slices
 
-# Distinct pieces that one Python worker remembers, about 150 bytes each.
-REMEMBERED_PIECES = 1_500_000
+# Memory for the pieces that one Python worker remembers. Besides its text and
+# ids, each takes about this much.
+REMEMBERED_BYTES = 120_000_000
+PIECE_BYTES = 200
+# New pieces encoded at once, and characters of them.
+ENCODED_PIECES, ENCODED_CHARS = 20_000, 1_000_000
 
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# White space other than spaces and line feeds.
+_OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def cut_at_white_space(text: str) -> list[bytes]:
@@ -28,11 +35,30 @@ def cut_at_white_space(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split()
 
 
-def cut_before_spaces(text: str) -> list[str]:
+def cut_before_spaces(text: str) -> list[str | tuple[str]]:
     """Pieces for byte-level tokenizers that keep white space. A single space
-    between two other characters always begins a token; longer white space is
-    left inside a piece because its split depends on what follows."""
-    return _BEFORE_SINGLE_SPACE.split(text) if text else []
+    between two other characters always begins a token, and a single line feed is
+    one; longer white space is left inside a piece because its split depends on
+    what follows.
+
+    The first piece is given in a tuple, the others without their space."""
+    if not text:
+        return []
+    ends, runs = (text[0], text[-1]), ("  ", " \n", "\n ", "\n\n")
+    if " " in ends or "\n" in ends or any(run in text for run in runs) or _OTHER_SPACE.search(text):
+        first, *others = _BEFORE_SINGLE_SPACE.split(text)
+        return [(first,), *[p[1:] for p in others]]
+    first, *others = text.replace("\n", " \n").split(" ")
+    return [(first,), *others]
+
+
+def piece_text(piece: bytes | str | tuple[str]) -> str:
+    """The text that a piece of either cut stands for."""
+    if isinstance(piece, bytes):
+        return piece.decode("utf-8", "replace")
+    if isinstance(piece, tuple):
+        return piece[0]
+    return piece if piece[0] == "\n" else " " + piece
 
 
 class PieceTable(dict):
@@ -41,9 +67,11 @@ class PieceTable(dict):
     def __init__(self):
         super().__init__()
         self.new: list = []
+        self.bytes = 0
 
     def __missing__(self, piece):
         self[piece] = number = len(self)
+        self.bytes += PIECE_BYTES + 2 * len(piece)
         self.new.append(piece)
         return number
 
@@ -60,33 +88,71 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         keeps_space = self.tokenizer.encode("a b", add_special_tokens=False).tokens[-1].startswith("Ġ")
         self.cut = cut_before_spaces if keeps_space else cut_at_white_space
+        self.tab = self.tokenizer.token_to_id("ĉ") if keeps_space else None
         self._forget()
 
     def _forget(self) -> None:
-        self.table = PieceTable()
+        self.table, self.seen = PieceTable(), np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int64)
 
+    def _forget_rare(self) -> None:
+        """Keep only the pieces seen again since the last time; most are rare."""
+        kept, pieces = np.flatnonzero(self.seen > 1), list(self.table)
+        ids, lengths = ragged_take(self.ids, self.starts[kept], self.lengths[kept]), self.lengths[kept]
+        self._forget()
+        self.table.numbers([pieces[i] for i in kept])
+        self.table.new = []
+        if self.table.bytes > REMEMBERED_BYTES // 2:
+            self._forget()
+            return
+        self.ids, self.lengths, self.starts = ids, lengths, np.cumsum(lengths) - lengths
+        self.seen = np.zeros(len(kept), np.int64)
+
     def _learn(self) -> None:
         new, self.table.new = self.table.new, []
         if not new:
             return
-        texts = [p.decode("utf-8", "replace") if isinstance(p, bytes) else p for p in new]
+        # Pieces without white space behind their first character can be encoded in a row.
+        plain = np.array([self.tab is not None and isinstance(p, str) and p.removeprefix("\n").isprintable() and " " not in p for p in new])
+        starts, lengths, ids, at = np.empty(len(new), np.int64), np.empty(len(new), np.int64), [self.ids], len(self.ids)
+        for in_row in (True, False):
+            own = np.flatnonzero(plain == in_row)
+            first = 0
+            for texts in slices([piece_text(new[i]) for i in own], ENCODED_CHARS, ENCODED_PIECES):
+                found, sizes = self._encode_row(texts) if in_row else self._encode_each(texts)
+                these = own[first : first + len(texts)]
+                starts[these], lengths[these] = at + np.cumsum(sizes) - sizes, sizes
+                ids.append(found)
+                at, first = at + len(found), first + len(texts)
+        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate(ids)
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, flat])
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_row(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same from one call, which costs less: a tab before a single space or
+        line feed is always a token of its own."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["\t".join(texts)], add_special_tokens=False)[0].ids, np.uint32)
+        tabs = np.flatnonzero(ids == self.tab)
+        if len(tabs) != len(texts) - 1:  # a special token has taken one in
+            return self._encode_each(texts)
+        return np.delete(ids, tabs), np.diff(tabs, prepend=-1, append=len(ids)) - 1
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32), and how many belong to each text."""
-        if len(self.table) > REMEMBERED_PIECES:
-            self._forget()
+        if self.table.bytes > REMEMBERED_BYTES:
+            self._forget_rare()
         pieces = [self.cut(t) for t in texts]
         numbers = self.table.numbers([p for text in pieces for p in text])
         self._learn()
+        seen = np.bincount(numbers, minlength=len(self.table))
+        seen[: len(self.seen)] += self.seen
+        self.seen = seen
         lengths = self.lengths[numbers]
         before = np.concatenate([[0], np.cumsum(lengths)])
         ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
