@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashkit.llm.batches import text_slices
+from crashkit.llm.batches import slices, text_slices
 from crashkit.session import ensure_checkpoint_dir
 
 LOWER, UPPER, DIGIT, SPACE, BREAK, MARK, SYMBOL, BEYOND_ASCII = range(8)
@@ -124,31 +124,22 @@ def is_held_out(id_column) -> F.Column:
 def fit(
     measured: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", shrinkage: float = 0.1
 ) -> QuadraticDiscriminant:
-    """Learn from every labelled document that is not held out. Labels other
-    than 0 and 1 are ignored. Only the summed moments reach the driver."""
+    """Learn from every labelled document that is not held out; ``id_col`` names the
+    ids of ``labels``. Labels other than 0 and 1 are ignored. Only the summed moments reach the driver."""
     known = labels.where(F.col(label_col).isin(0, 1) & ~is_held_out(id_col)).select(
         F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("_label")
     )
-    width = 1 + N_STATISTICS + N_STATISTICS**2
-
-    def moments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, width))
-        for frame in frames:
-            x, label = np.array(frame["statistics"].tolist()).reshape(-1, N_STATISTICS), frame["_label"].to_numpy()
-            for k in (0, 1):
-                own = x[label == k]
-                total[k] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
-        yield pd.DataFrame({"at": np.arange(2 * width), "part": total.ravel()})
-
-    parts = measured.join(known, "doc_id").select("_label", "statistics").mapInPandas(moments, "at int, part double")
-    total = np.zeros(2 * width)
-    for at, value in parts.groupBy("at").agg(F.sum("part")).collect():
-        total[at] = value
-    total = total.reshape(2, width)
-    return QuadraticDiscriminant.from_moments(
-        total[:, 0], total[:, 1 : 1 + N_STATISTICS],
-        total[:, 1 + N_STATISTICS :].reshape(2, N_STATISTICS, N_STATISTICS), shrinkage,
+    x, size = F.col("statistics"), N_STATISTICS
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    rows = measured.join(known, "doc_id").groupBy("_label").agg(
+        F.count("*"), *[F.sum(x[i]) for i in range(size)], *[F.sum(x[i] * x[j]) for i, j in pairs]
     )
+    counts, sums, products = np.zeros(2), np.zeros((2, size)), np.zeros((2, size, size))
+    for label, n, *moments in rows.collect():
+        counts[label], sums[label] = n, moments[:size]
+        for (i, j), product in zip(pairs, moments[size:]):
+            products[label, i, j] = products[label, j, i] = product
+    return QuadraticDiscriminant.from_moments(counts, sums, products, shrinkage)
 
 
 def score_documents(
@@ -162,7 +153,7 @@ def score_documents(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = with_statistics(docs, id_col, text_col).checkpoint()
-    model = fit(measured, labels)
+    model = fit(measured, labels, id_col=id_col)
 
     @F.pandas_udf("double")
     def score(found: pd.Series) -> pd.Series:
@@ -176,10 +167,11 @@ def keep_good(
     docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, unchanged."""
-    model = fit(with_statistics(docs, id_col, text_col), labels)
+    model = fit(with_statistics(docs, id_col, text_col), labels, id_col=id_col)
 
     @F.pandas_udf("boolean")
     def good(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(statistics([t or "" for t in texts])) >= threshold)
+        parts = [model.score(statistics(part)) for part in slices([t or "" for t in texts])]
+        return pd.Series(np.concatenate(parts) >= threshold if parts else [], dtype=bool)
 
     return docs.where(good(F.col(text_col)))
