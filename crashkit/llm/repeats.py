@@ -46,8 +46,8 @@ CHUNK_BYTES = 1 << 23
 INDEX_BYTES = 1 << 20
 # Different stretches that are gathered by their anchor alone, in bytes.
 GROUP_BYTES = 1 << 18
-# Anchor places up to this number are broadcast, about 16 bytes each.
-BROADCAST_PLACES = 4_000_000
+# Anchor places up to this number are broadcast, about 90 bytes each.
+BROADCAST_PLACES = 2_000_000
 
 
 def anchor_runs(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -215,8 +215,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
                 names=["doc_id", "anchor", "digest", "first", "strings", "ahead"],
             )
 
-    found = texts.mapInArrow(find_anchors, "doc_id long, anchor long, digest long, first int, strings int, ahead int")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    found = stored(texts.mapInArrow(find_anchors, "doc_id long, anchor long, digest long, first int, strings int, ahead int"), "passage_anchors")
+    # Counted before the join, so that Spark can split a very common anchor there.
+    often = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated_anchors")
     places = stored(found.join(often, "anchor"), "repeated_passages")
 
     # Equal stretches are one, which counts as often as it occurs.
