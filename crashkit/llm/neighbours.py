@@ -1,11 +1,13 @@
 """Approximate nearest neighbours with a permutation index.
 
-A fixed number of vectors serve as pivots. Every vector is represented by its
+Some of the vectors serve as pivots. Every vector is represented by its
 nearest pivots in order, and posted under each of them in an inverted file.
 A query visits the files of its own nearest pivots; what it finds there adds up
 to the footrule distance between the two orders (how far pivots are displaced,
 with missing ones just behind the last). The candidates with the least footrule
-distance are then ranked by their true inner products.
+distance are then ranked by their true inner products. Both the pivots and the
+candidates of a query grow with the square root of the number of vectors: the more
+there are, the better their orders tell which are near.
 
 Long vectors have large inner products with many others, which a direction alone
 does not tell. For the orders, every indexed vector therefore gets one more
@@ -27,8 +29,12 @@ from pyspark.sql import functions as F
 
 from crashkit.session import ensure_checkpoint_dir
 
-N_PIVOTS = 256
-ORDER_LENGTH = 48
+# Pivots and candidates of a query, for each unit of the square root of the number
+# of vectors. On vectors that are close to random, more than 95 % of the nearest
+# are among these candidates.
+PIVOTS, FEWEST_PIVOTS = 4.5, 64
+CANDIDATES = 28
+ORDER_LENGTH = 64
 INDEX_BLOCK = 20_000
 QUERY_BLOCK = 10_000
 
@@ -93,13 +99,13 @@ class PermutationIndex:
 
 
 def search_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, share: float = 0.35,
+    vectors: DataFrame, is_query: Column, k: int = 20, share: float | None = None,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for every row where ``is_query`` holds,
     the ``k`` other rows with the largest inner products, nearest first and ties
     by smaller id, as far as they are among the ``share`` of all rows with the
-    nearest pivot orders.
+    nearest pivot orders. Without a share it follows from the number of rows.
 
     Vectors that are null, zero or have null or non-finite components take no
     part, nor do those without an id. All vectors have one length. With fewer
@@ -114,9 +120,12 @@ def search_neighbours(
     )
     same = Window.partitionBy("vector").orderBy("vec_id")
     indexed = rows.drop("_asks").withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k + 1).drop("_copy").checkpoint()
-    sampled = indexed.dropDuplicates(["vector"]).orderBy(F.xxhash64("vec_id")).limit(N_PIVOTS).collect()
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     n_indexed, longest = indexed.agg(F.count("*"), F.max(squared)).first()
+    root = max(n_indexed, 1) ** 0.5
+    share = min(1.0, CANDIDATES / root) if share is None else share
+    n_pivots = max(FEWEST_PIVOTS, int(PIVOTS * root))
+    sampled = indexed.dropDuplicates(["vector"]).orderBy(F.xxhash64("vec_id")).limit(n_pivots).collect()
     pivots = of_equal_length(np.array([r["vector"] for r in sampled]), longest) if sampled else np.empty((0, 1))
     queries = rows.where("_asks").drop("_asks")
     index_blocks = max(1, -(-n_indexed // INDEX_BLOCK))

@@ -62,16 +62,18 @@ def test_counts_and_packing_follow_the_tokenizer(docs, texts, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
-def test_token_files_round_trip(docs, texts, empty, tmp_path):
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    manifest = token_files.write_token_files(docs, f"file://{tmp_path}/a", TOKENIZER, length=64, end_id=2)
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_round_trip(docs, texts, empty, tmp_path, name):
+    path = os.path.join(os.path.dirname(TOKENIZER), name)
+    tokenizer = Tokenizer.from_file(path)
+    manifest = token_files.write_token_files(docs, f"file://{tmp_path}/a", path, length=64, end_id=2)
     start, want = 0, []
     for k in sorted(texts):
         own = np.array([*tokenizer.encode(texts[k] or "", add_special_tokens=False).ids, 2], "<u4")
         want.append((k, start, len(own), zlib.crc32(own.tobytes())))
         start += len(own)
     assert sorted(tuple(r) for r in token_files.read_documents(manifest).collect()) == want
-    assert token_files.read_documents(token_files.write_token_files(empty, f"file://{tmp_path}/b", TOKENIZER)).count() == 0
+    assert token_files.read_documents(token_files.write_token_files(empty, f"file://{tmp_path}/b", path)).count() == 0
 
 
 def _assert_repeats_removed(docs, texts, length=200):
@@ -183,7 +185,7 @@ def test_repeated_lines_equal_brute_force(spark):
     sets = []
     for line in lines:
         words = line.lower().split()
-        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))})
     gone = {
         (k // 7, k % 7) for k, own in enumerate(sets)
         if own and any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in sets[:k] if s)
@@ -192,11 +194,11 @@ def test_repeated_lines_equal_brute_force(spark):
     assert gone and {tuple(r) for r in found.collect()} == gone
 
 
-def test_long_lines_without_spaces_repeat(spark):
+def test_lines_of_few_words_repeat(spark):
     """The lines are made up for the test."""
     long, short = "这一行是为测试而编写的没有空格的长句子用来检查重复的行", "See also"
-    docs = spark.createDataFrame([(1, f"{long}\n{short}"), (2, f"{short}\n{long}"), (3, f"{long}。")], "doc_id long, text string")
-    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 1)}
+    docs = spark.createDataFrame([(1, f"{long}\n{short}\n \n"), (2, f"see  also\n{long}\n \n"), (3, f"{long}。\nalso see")], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (2, 1)}
 
 
 def test_one_row_of_each_group_with_repeated_and_null_ids(spark):
@@ -223,7 +225,7 @@ def test_neighbours_of_unequal_lengths(spark):
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(3000, 64)) * np.exp(rng.normal(size=(3000, 1)))
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
-    found = {(r["query_id"], r["vec_id"]) for r in neighbours.search_neighbours(vectors, F.col("vec_id") % 50 == 0, k=20, share=0.35).collect()}
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.search_neighbours(vectors, F.col("vec_id") % 50 == 0, k=20).collect()}
     hits = 0
     for query in range(0, 3000, 50):
         scores = matrix @ matrix[query]
