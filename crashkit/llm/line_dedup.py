@@ -18,6 +18,10 @@ Lines are first compared with the earliest line of each shingle only, which
 settles nearly all members of a large group of near copies in linear work. Lines
 that this leaves are then compared with every earlier line.
 
+Texts are many times larger than all that is found out about them, so whole texts
+are never shuffled to look something up: a bitmap of hashes, which every task
+holds, first leaves out nearly all rows that have no match.
+
 Everything runs as DataFrame operations.
 """
 
@@ -29,16 +33,40 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashkit.llm.stored import stored
+from crashkit.llm.stored import stored, stored_result
 
 SHINGLE_WORDS = 5
 RARITY_BUCKETS = 1 << 17
 # Rows of a few numbers up to this count are broadcast; more are shuffled.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
+# Bits of a bitmap for each row in it, and at most (16 MB).
+BITS_PER_ROW = 16
+MOST_BITS = 1 << 27
+
+
+def _may_match(rows: DataFrame, wanted: DataFrame, count: int, keys: list[str]) -> DataFrame:
+    """``rows`` with ``_may_match``: false for nearly all rows whose ``keys`` none
+    of the ``count`` rows of ``wanted`` has, and true for all others."""
+    bits = min(MOST_BITS, 1 << (BITS_PER_ROW * count).bit_length())
+    bit = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    held = (
+        wanted.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bitmap"))
+    )
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    looked_up = rows.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(held), "_bucket", "left")
+    return looked_up.select(*rows.columns, found.alias("_may_match"))
 
 
-def _smaller(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+def _joined(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``wanted`` on ``keys``. Rows without a match are not
+    shuffled, but for a few."""
+    count = wanted.count()
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(wanted), keys)
+    return _may_match(rows, wanted, count, keys).where("_may_match").drop("_may_match").join(wanted, keys)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,13 +127,10 @@ def _matches(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     pairs = stored(pairs.distinct(), "line_pairs")
     # Full shingle sets of the lines in question only.
     asked = stored(pairs.select(F.explode(F.array("first", "later")).alias("place")).distinct().select("place.*"), "lines_asked")
-    by_doc = asked.groupBy("doc_id").agg(F.collect_list("line").alias("asked"))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     sets = (
-        texts.join(_smaller(by_doc, asked.count()), "doc_id")
-        .select("doc_id", "asked", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-        .where(F.array_contains("asked", F.col("line")))
+        _joined(lines, asked, ["doc_id", "line"]).dropDuplicates(["doc_id", "line"])
         .select(F.struct("doc_id", "line").alias("place"), shingle_set(F.col("words")).alias("shingles"))
-        .dropDuplicates(["place"])
     )
     sets = stored(sets, "line_shingles")
     one = sets.select(F.col("place").alias("first"), F.col("shingles").alias("s1"))
@@ -114,7 +139,7 @@ def _matches(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     near = pairs.join(one, "first").join(two, "later").where(
         shared >= F.lit(threshold) * (F.size("s1") + F.size("s2") - shared) - 1e-9
     )
-    return stored(near.select(F.col("later").alias("place")).distinct(), "lines_matched")
+    return near.select(F.col("later").alias("place")).distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,7 +174,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
     often = distinct.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1").select("shingle")
     often = stored(often, "shared_shingles")
     posted = distinct.select("place", "size", F.posexplode("prefix").alias("at", "shingle"))
-    posted = stored(posted.join(_smaller(often, often.count()), "shingle"), "posted_lines")
+    posted = stored(_joined(posted, often, ["shingle"]), "posted_lines")
     earliest = posted.groupBy("shingle").agg(F.min(F.struct("place", "size", "at")).alias("e")).select("shingle", "e.*")
 
     def candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -162,17 +187,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
             & (shorter >= F.lit(threshold) * longer - 1e-6) & (behind >= needed),
         ).select(F.col("a.place").alias("first"), F.col("b.place").alias("later"))
 
-    settled = _matches(texts, candidates(earliest, posted), threshold)
+    def matches(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        return stored_result(lambda: _matches(texts, candidates(earlier, later), threshold), texts.sparkSession, "lines_matched")
+
+    settled = matches(earliest, posted)
     rest = posted.join(settled, "place", "left_anti")
     # What the earliest line of a shingle leaves has been compared with it.
     others = posted.join(earliest.select("shingle", F.col("place").alias("earliest")), "shingle").where("place <> earliest")
     others = stored(others.drop("earliest"), "posted_lines")
-    near = settled.unionByName(_matches(texts, candidates(others, rest), threshold))
+    near = settled.unionByName(matches(others, rest))
     # Later copies of a line that occurs more than once.
     copied = distinct.where("n > 1").select("h1", "h2", "place")
     copies = (
-        lines.select("doc_id", "line", *key)
-        .join(_smaller(copied, copied.count()), ["h1", "h2"])
+        _joined(lines.select("doc_id", "line", *key), copied, ["h1", "h2"])
         .where(place != F.col("place")).select("doc_id", "line")
     )
     return copies.unionByName(near.select("place.*"))
@@ -182,12 +209,23 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     """``docs`` with the repeated lines taken out of ``text_col``; all other
     columns and all rows stay, as does a text that loses every line (then
     empty). Rows that share an id lose the same lines."""
-    found = stored(repeated_lines(docs, threshold, id_col, text_col), "repeated_lines")
-    gone = found.groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line").alias("_gone"))
+    def lines_by_text() -> DataFrame:
+        found = repeated_lines(docs, threshold, id_col, text_col)
+        return found.groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line").alias("_gone"))
+
+    gone = stored_result(lines_by_text, docs.sparkSession, "repeated_lines")
     left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    joined = docs.join(_smaller(gone, found.count()), F.col(id_col) == F.col("_gone_id"), "left")
-    return joined.withColumn(text_col, text).select(docs.columns)
+
+    def without_lines(rows: DataFrame, lost: DataFrame) -> DataFrame:
+        return rows.join(lost, id_col, "left").withColumn(text_col, text).select(docs.columns)
+
+    count = gone.count()
+    if count <= BROADCAST_ROWS:
+        return without_lines(docs, F.broadcast(gone))
+    # Only texts that lose lines are shuffled.
+    asked = _may_match(docs, gone, count, [id_col])
+    return without_lines(asked.where("_may_match"), gone).unionByName(asked.where("NOT _may_match").select(docs.columns))
 
 
 def line_report(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

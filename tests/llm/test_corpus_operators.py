@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crashkit.llm import decontamination, line_dedup, neighbours, packing, quality, repeats, sharding, simhash, token_counts, token_files
+from crashkit.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, n long, first string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -232,3 +233,19 @@ def test_neighbours_of_unequal_lengths(spark):
         scores[query] = -np.inf
         hits += sum((query, int(i)) in found for i in np.argsort(-scores)[:20])
     assert hits >= 0.9 * 60 * 20
+
+
+def test_lines_of_many_texts_are_found_without_a_broadcast(spark, monkeypatch):
+    words = [f"word{i}" for i in range(40)]
+    rows = [(i, "\n".join(" ".join(words[(i + k) % 9 : (i + k) % 9 + 12]) for k in range(3)) + f"\nonly {i}") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (None, "a b c d e"), (70, None)], "doc_id long, text string")
+    want = {tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", 0)
+    root = checkpoint_root(spark) + "/crashkit"
+    tables = lambda: {os.path.join(kind, run) for kind in os.listdir(root) for run in os.listdir(os.path.join(root, kind))}
+    before = tables()
+    left = line_dedup.remove_repeated_lines(docs)
+    # Of all tables on the way, only the list of repeated lines is still needed.
+    assert [t.split("/")[0] for t in tables() - before] == ["repeated_lines"]
+    got = {tuple(r) for r in left.collect()}
+    assert got == want and len(got) == 62 and got & set(rows) != set(rows)
