@@ -61,23 +61,31 @@ ORPHAN_CHECKS = [
 ]
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``child`` (repeats kept) whose keys match no ``parent`` row.
+def missing_keys(child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct ``keys`` of ``child`` that no ``parent`` row has; NULL matches none."""
+    return child.select(*keys).distinct().join(parent.select(*keys).distinct(), keys, "left_anti")
 
-    The parent side is reduced to its distinct keys first, so a parent with
-    many repeated rows never inflates the join.
-    """
-    return child.join(parent.select(*keys).distinct(), keys, "left_anti")
+
+def orphan_rows(child: DataFrame, missing: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``child`` (repeats kept) whose keys are among the ``missing`` ones."""
+    sought = missing.toDF(*[f"_{k}" for k in keys])
+    return child.join(sought, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
 
 
 def orphan_row_check(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
     """Write the orphan rows of each check to ``quarantine/<check>`` and
-    return one row per check with the number of orphan rows (always six)."""
+    return one row per check with the number of orphan rows (always six).
+
+    Only keys are shuffled to find the missing ones. These are few as a rule and
+    are kept, so that Spark knows their size and leaves whole rows in place."""
     rows = []
     spark = None
     for check, child, parent, keys in ORPHAN_CHECKS:
         spark = tables[child].sparkSession
-        written = _write(orphan_rows(tables[child], tables[parent], keys), f"{quarantine}/{check}")
+        missing = missing_keys(tables[child], tables[parent], keys).persist()
+        missing.count()
+        written = _write(orphan_rows(tables[child], missing, keys), f"{quarantine}/{check}")
+        missing.unpersist()
         rows.append((check, written.count()))
     return spark.createDataFrame(rows, "check_name string, orphan_rows bigint")
 

@@ -108,3 +108,14 @@ def test_correction_moves_a_fatal_crash_to_another_county(spark, tmp_path):
     assert land((2, 2, "HARRIS")) == {("HARRIS", day, 2)}
     raised = crash_streams.raised_alerts(spark, f"{tmp_path}/work").select("CNTY_NAME").collect()
     assert sorted(r[0] for r in raised) == ["HARRIS", "TRAVIS"]
+
+
+def test_orphans_are_found_by_keys_alone(spark):
+    child = spark.createDataFrame(
+        [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (None, 1, "c"), (2, None, "d"), (3, 1, "e")], "CRASH_ID long, UNIT_NBR int, NOTE string"
+    )
+    parent = spark.createDataFrame([(1, 1), (1, 1), (None, 1), (3, 1)], "CRASH_ID long, UNIT_NBR int")
+    keys = ["CRASH_ID", "UNIT_NBR"]
+    missing = qa.missing_keys(child, parent, keys)
+    assert missing.columns == keys
+    assert sorted(r["NOTE"] for r in qa.orphan_rows(child, missing, keys).collect()) == ["b", "b", "c", "d"]
