@@ -3,7 +3,8 @@
 Encoding is the expensive step and most pieces of a corpus repeat. A text is
 cut where the tokenizer always starts a new token whatever stands around it,
 so the ids of the text are the ids of its pieces in a row. Every task keeps the
-pieces it has seen, in a table whose memory is bounded.
+pieces it has seen, in a table whose memory is bounded. New words of Latin letters
+go straight to the tokenizer's model.
 """
 
 from __future__ import annotations
@@ -29,12 +30,25 @@ _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 _OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
+# A comma or full stop beside anything but white space, digits and Latin letters. One
+# letter is left out: in lower case it ends in an accent, which counts as punctuation.
+_BESIDE = r"[^ \t\n\r\f\v0-9A-Za-zÀ-ÖØ-öø-įı-ſ]"
+_MARKS_IN_A_ROW = re.compile(rf"[.,](?:{_BESIDE}|(?<={_BESIDE}.))")
+
+
 def cut_at_white_space(text: str) -> list[bytes]:
     """Pieces for tokenizers that drop white space: they never join what
     ASCII white space separates."""
     return text.encode("utf-8", "surrogatepass").split()
 
 
+def cut_at_white_space_and_marks(text: str) -> list[bytes]:
+    """The same for tokenizers that also part letters from punctuation. A word is
+    then one piece, whether a comma or full stop follows it or not."""
+    raw = text.encode("utf-8", "surrogatepass")
+    return raw.split() if _MARKS_IN_A_ROW.search(text) else raw.replace(b",", b" ,").replace(b".", b" .").split()
+
+
 def cut_before_spaces(text: str) -> list[str | tuple[str]]:
     """Pieces for byte-level tokenizers that keep white space. A single space
     between two other characters always begins a token, and a single line feed is
@@ -61,6 +75,36 @@ def piece_text(piece: bytes | str | tuple[str]) -> str:
     return piece if piece[0] == "\n" else " " + piece
 
 
+def _parts_marks(tokenizer: Tokenizer) -> bool:
+    """Whether a comma or full stop beside letters or digits is always a word of its own."""
+    if tokenizer.pre_tokenizer is None or any("," in t.content or "." in t.content for t in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    words = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a,b.c,1.2")]
+    return words == ["a", ",", "b", ".", "c", ",", "1", ".", "2"]
+
+
+def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model gets to see of each Latin letter. Empty if letters
+    in a row are not always one word of these forms."""
+    if any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    forms = {i: words(chr(i)) for i in range(0x180) if chr(i).isalpha()}
+    forms = {i: form[0] for i, form in forms.items() if len(form) == 1}
+    row = "".join(map(chr, forms))
+    whole = all(words(text) == [text.translate(forms)] for text in (row, row[::-1]))
+    return forms if whole else {}
+
+
+def _ids_in_a_row(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+
 class PieceTable(dict):
     """Numbers pieces in order of first sight and lists the new ones."""
 
@@ -86,9 +130,16 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        keeps_space = self.tokenizer.encode("a b", add_special_tokens=False).tokens[-1].startswith("Ġ")
-        self.cut = cut_before_spaces if keeps_space else cut_at_white_space
-        self.tab = self.tokenizer.token_to_id("ĉ") if keeps_space else None
+        self.keeps_space = self.tokenizer.encode("a b", add_special_tokens=False).tokens[-1].startswith("Ġ")
+        if self.keeps_space:
+            self.cut = cut_before_spaces
+            vocab = self.tokenizer.get_vocab()
+            self.begins = np.zeros(max(vocab.values()) + 1, bool)  # ids that only the first token of a piece has
+            self.begins[[i for token, i in vocab.items() if token[0] in "ĠĊ"]] = True
+        else:
+            self.cut = cut_at_white_space_and_marks if _parts_marks(self.tokenizer) else cut_at_white_space
+        self.model, self.letters = self.tokenizer.model, _letter_forms(self.tokenizer)
+        self.word = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)")
         self._forget()
 
     def _forget(self) -> None:
@@ -114,14 +165,14 @@ class PieceEncoder:
         new, self.table.new = self.table.new, []
         if not new:
             return
-        # Pieces without white space behind their first character can be encoded in a row.
-        plain = np.array([self.tab is not None and isinstance(p, str) and p.removeprefix("\n").isprintable() and " " not in p for p in new])
         starts, lengths, ids, at = np.empty(len(new), np.int64), np.empty(len(new), np.int64), [self.ids], len(self.ids)
-        for in_row in (True, False):
-            own = np.flatnonzero(plain == in_row)
+        pieces = [piece_text(p) for p in new]
+        ways = np.array([self._way(piece, text) for piece, text in zip(new, pieces)])
+        for way, encode in enumerate((self._encode_words, self._encode_row, self._encode_each)):
+            own = np.flatnonzero(ways == way)
             first = 0
-            for texts in slices([piece_text(new[i]) for i in own], ENCODED_CHARS, ENCODED_PIECES):
-                found, sizes = self._encode_row(texts) if in_row else self._encode_each(texts)
+            for texts in slices([pieces[i] for i in own], ENCODED_CHARS, ENCODED_PIECES):
+                found, sizes = encode(texts)
                 these = own[first : first + len(texts)]
                 starts[these], lengths[these] = at + np.cumsum(sizes) - sizes, sizes
                 ids.append(found)
@@ -129,19 +180,32 @@ class PieceEncoder:
         self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate(ids)
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+    def _way(self, piece: bytes | str | tuple[str], text: str) -> int:
+        """0 for words of common letters, 1 for pieces that can be encoded in a row, 2 for others."""
+        if not self.keeps_space:
+            return 0 if self.word.fullmatch(text) else 2
+        if isinstance(piece, tuple):
+            return 2
+        if self.word.fullmatch(piece):
+            return 0
+        return 1 if piece.removeprefix("\n").isprintable() and " " not in piece else 2
+
+    def _encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Straight from the tokenizer's model: with nothing to split, the steps
+        before it only change letters, and they cost more than it does."""
+        tokenize, forms = self.model.tokenize, self.letters | {ord(" "): "Ġ"}
+        return _ids_in_a_row([[token.id for token in tokenize(text.translate(forms))] for text in texts])
 
     def _encode_row(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same from one call, which costs less: a tab before a single space or
-        line feed is always a token of its own."""
-        ids = np.array(self.tokenizer.encode_batch_fast(["\t".join(texts)], add_special_tokens=False)[0].ids, np.uint32)
-        tabs = np.flatnonzero(ids == self.tab)
-        if len(tabs) != len(texts) - 1:  # a special token has taken one in
+        """From one call, which costs less than one for each."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.uint32)
+        first = np.flatnonzero(self.begins[ids])
+        if len(first) != len(texts):  # a special token has taken a space in
             return self._encode_each(texts)
-        return np.delete(ids, tabs), np.diff(tabs, prepend=-1, append=len(ids)) - 1
+        return ids, np.diff(first, append=len(ids))
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _ids_in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32), and how many belong to each text."""

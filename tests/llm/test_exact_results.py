@@ -155,6 +155,31 @@ def test_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in own]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_marks_and_accents_keep_their_ids(name):
+    rng = random.Random(8)
+    parts = [*"aBzÉéßſİŉµªJʼ,._»5-", "\u030c", "\u0958", "Ａ", "ﬁ", "word", " ", " ", ", ", ". "]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(3000)]
+    encoder, tokenizer = tokens.PieceEncoder(os.path.join(FOLDER, name)), Tokenizer.from_file(os.path.join(FOLDER, name))
+    ids, counts = encoder.encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = tokens.PieceEncoder(os.path.join(FOLDER, "word_bpe_49k.json"))
+    encoder.encode(["red, red. red", "red blue, blue. blue"])
+    assert len(encoder.table) == 4
+
+
+def test_common_words_skip_the_steps_before_the_model(monkeypatch):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = tokens.PieceEncoder(os.path.join(FOLDER, name))
+        encoder.encode(["first"])
+        for slow in ("_encode_row", "_encode_each"):
+            monkeypatch.setattr(encoder, slow, None)
+        assert encoder.encode(["first Été Straße"])[1][0] > 3
+
+
 def test_pipeline_stage_by_stage(spark, tmp_path):
     rng = random.Random(7)
     good = {i: "\n".join(_text(rng, 25) for _ in range(4)) for i in range(80)}
