@@ -8,9 +8,8 @@ arrivals into batches gives the same final table.
 
 A merge writes only the batch. The table is a few parts that each hold the
 versions of some consecutive merges, and readers take the highest version over
-all of them. As soon as the newest parts hold as many rows as the one before
-them, they are merged with it, so parts stay few and each row is rewritten only
-about as often as the table doubles.
+all of them. Four parts of like size are merged into one, so parts stay few and each
+row is rewritten only about as often as the table grows fourfold.
 
 Storage: ``<table>/parts/`` holds the parts and ``<table>/_progress/<seq>.json``
 one record per merge, written to a temporary name and then renamed, once its part
@@ -107,13 +106,13 @@ class CurrentCrashTable:
         self.compact()
 
     def compact(self) -> None:
-        """Merge the newest parts with the one before them for as long as they
-        hold at least as many rows."""
+        """Merge the newest four parts if the first of them holds at most twice the
+        rows of the last, and so on with the parts before."""
         parts = self.parts()
-        taken, rows = 1, parts[-1]["rows"] if parts else 0
-        while taken < len(parts) and rows >= parts[-taken - 1]["rows"]:
-            rows += parts[-taken - 1]["rows"]
-            taken += 1
+        sizes = [part["rows"] for part in parts]
+        while len(sizes) >= 4 and sizes[-4] <= 2 * sizes[-1]:
+            sizes[-4:] = [sum(sizes[-4:])]
+        taken = len(parts) - len(sizes) + 1
         if taken > 1:
             part = self._new_part()
             current_crashes(self._rows(parts[-taken:])).write.parquet(part)

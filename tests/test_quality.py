@@ -90,6 +90,20 @@ def test_current_table_keeps_few_parts_and_one_record_a_day(spark, tmp_path):
     assert records.count() == 9
 
 
+def test_current_table_rewrites_few_rows(spark, tmp_path):
+    """Sixteen made-up deliveries of ten crashes: each row is written on arrival, once
+    with its three neighbours, and at most once more with the whole table."""
+    at = dt.datetime(2022, 5, 1, tzinfo=dt.timezone.utc)
+    table = cu.CurrentCrashTable(spark, str(tmp_path / "current"))
+    for batch in range(16):
+        rows = [(10 * batch + i, 1, at) for i in range(10)]
+        merged = table.merge(spark.createDataFrame(rows, "CRASH_ID long, VERSION_NBR int, REPORTED_TS timestamp"), str(batch))
+        assert len(table.parts()) <= 6
+    assert merged.count() == 160
+    written = spark.read.json(f"{table.path}/_progress/*.json").agg(F.sum("rows")).first()[0]
+    assert written <= 3 * 160
+
+
 def test_correction_moves_a_fatal_crash_to_another_county(spark, tmp_path):
     """Made-up reports of three fatal crashes on one day."""
     at = dt.datetime(2022, 5, 1, 8, tzinfo=dt.timezone.utc)
