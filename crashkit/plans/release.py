Public person release: count persons once for all rounds

Symptom: person_public_release shuffled nearly six times what it reads from persons and crashes.
Evidence: its plan was a union of four rounds, each of which removed repeated persons, counted them and looked up counties again; only the first exchange was shared.
Fix: the rounds now mark rows of one small table of profile counts in turn; released persons are dealt to writing tasks by their number, a million to a task.
Effect: at 1 GB of input CPU 891 -> 474 s, shuffle 3.35 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3332 -> 1451 s, shuffle 20.38 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.75 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 904 -> 497 s, shuffle 3.35 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashkit.operators.versions import current_crashes
@@ -15,6 +15,9 @@ from crashkit.sources.schema import PERSON_KEY, TABLE_COLUMNS
 PROFILE = ["CNTY_NAME", "age_from", "PRSN_GNDR_ID", "PRSN_ETHNICITY_ID"]
 # What each further round leaves out of the profiles of those not yet released.
 WITHHELD = ["PRSN_ETHNICITY_ID", "age_from", "CNTY_NAME"]
+# Released persons that one task writes, and how many alike stay together.
+PERSONS_PER_TASK = 1_000_000
+BUNDLE = 100_000
 
 
 def extract_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -55,34 +58,44 @@ EXTRACT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def person_public_release(persons: DataFrame, crashes: DataFrame, output: str, least: int = 10) -> DataFrame:
-    """Write person records without numbers to ``output`` and return them: county,
-    age in tens, gender, ethnicity and injury, each profile at least ``least`` times.
+def released_profiles(persons: DataFrame, crashes: DataFrame, least: int = 10) -> DataFrame:
+    """The number of persons of each profile and injury that
+    :func:`person_public_release` releases, ``n``.
 
-    Persons whose profile is too rare lose their ethnicity, then also their age,
-    then also their county, and are released as soon as enough of them are alike.
-    Who then still stands out is left out. The rounds work on the number of
-    persons of each profile and injury, a table that no number of persons makes
-    larger than its categories allow.
+    No number of persons makes this table larger than its categories allow. Each
+    round marks rows of it, so persons are read and counted once for all rounds.
     """
     county = current_crashes(crashes, ["CNTY_NAME"]).select("CRASH_ID", "CNTY_NAME")
     age = F.when(F.col("PRSN_AGE").between(0, 120), F.floor(F.col("PRSN_AGE") / 10) * 10).cast("int")
     personal = [*PROFILE[1:], "PRSN_INJRY_SEV_ID"]
     people = persons.select(*PERSON_KEY, age.alias("age_from"), *personal[1:]).dropDuplicates(PERSON_KEY)
     per_crash = people.groupBy("CRASH_ID", *personal).agg(F.count("*").alias("n"))
-    left = per_crash.join(county, "CRASH_ID", "left").groupBy("CNTY_NAME", *personal).agg(F.sum("n").alias("n"))
-    released = []
+    counts = per_crash.join(county, "CRASH_ID", "left").groupBy("CNTY_NAME", *personal).agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("released", F.lit(False))
+    alike = F.sum("n").over(Window.partitionBy("released", *PROFILE))
     for withheld in [None, *WITHHELD]:
         if withheld:
-            left = left.withColumn(withheld, F.lit(None).cast(left.schema[withheld].dataType))
-        injuries = F.collect_list(F.struct("PRSN_INJRY_SEV_ID", "n")).alias("injuries")
-        alike = left.groupBy(*PROFILE, "PRSN_INJRY_SEV_ID").agg(F.sum("n").alias("n")).groupBy(*PROFILE).agg(F.sum("n").alias("alike"), injuries)
-        alike = alike.select(*PROFILE, "alike", F.inline("injuries"))
-        released.append(alike.where(F.col("alike") >= least).drop("alike"))
-        left = alike.where(F.col("alike") < least).drop("alike")
-    rows = reduce(DataFrame.unionByName, released)
-    one_each = rows.select(*PROFILE, "PRSN_INJRY_SEV_ID", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_")).drop("_")
+            counts = counts.withColumn(withheld, F.when(F.col("released"), F.col(withheld)))
+        counts = counts.withColumn("released", F.col("released") | (alike >= least))
+    return counts.where("released").drop("released")
+
+
+def person_public_release(persons: DataFrame, crashes: DataFrame, output: str, least: int = 10) -> DataFrame:
+    """Write person records without numbers to ``output`` and return them: county,
+    age in tens, gender, ethnicity and injury, each profile at least ``least`` times.
+
+    Persons whose profile is too rare lose their ethnicity, then also their age,
+    then also their county, and are released as soon as enough of them are alike.
+    Who then still stands out is left out.
+    """
+    profiles = released_profiles(persons, crashes, least).persist()
+    total = profiles.agg(F.sum("n")).first()[0] or 0
+    # A row stands for many persons, so tasks are dealt by persons, not by bytes.
+    bundles = profiles.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("n"), F.lit(BUNDLE)))).repartition(total // PERSONS_PER_TASK + 1)
+    last = F.least(F.col("first") + BUNDLE - 1, F.col("n"))
+    one_each = bundles.select(*PROFILE, "PRSN_INJRY_SEV_ID", F.explode(F.sequence("first", last)).alias("_")).drop("_")
     one_each.write.mode("overwrite").parquet(output)
+    profiles.unpersist()
     return persons.sparkSession.read.parquet(output)
 
 
