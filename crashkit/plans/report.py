@@ -8,7 +8,8 @@ content. A failing report does not stop the others; once all have been
 tried the run raises :class:`ReportRunError` naming the failures.
 
 The inputs are read once: the columns the questions use are persisted
-(memory, spilling to disk) for the duration of the run and released after.
+(memory, spilling to disk) for the duration of the run and released after. So
+are the small tables that a question reads more than once.
 """
 
 from __future__ import annotations
@@ -61,10 +62,13 @@ class ReportRunError(RuntimeError):
         super().__init__(f"{len(failures)} report(s) failed: {names}")
 
 
-def report_frames(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+def report_frames(
+    tables: dict[str, DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda stage: stage
+) -> dict[str, Callable[[], DataFrame]]:
     """Builders of the eight answers keyed by report folder; each builder
     is called only when its report is written, so one failing question
-    cannot stop the others from being planned."""
+    cannot stop the others from being planned. ``keep`` may store small
+    tables that a question reads more than once."""
     p, u, c, d = tables["persons"], tables["units"], tables["charges"], tables["damages"]
     builders = {
         "male_fatalities": lambda: q.male_fatalities(p),
@@ -77,7 +81,7 @@ def report_frames(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFr
         ),
         "top_alcohol_zips": lambda: q.top_alcohol_zips(u, p),
         "severe_insured_no_damage": lambda: q.severe_insured_no_damage(u, d),
-        "top_speeding_makes": lambda: q.speeding_pipeline(u, p, c)["top_speeding_makes"],
+        "top_speeding_makes": lambda: q.speeding_pipeline(u, p, c, keep)["top_speeding_makes"],
     }
     return {folder: builders[name] for name, folder in REPORTS}
 
@@ -103,10 +107,18 @@ def crash_report_run(
         raise ValueError(f"missing output path(s): {', '.join(unknown)}")
     loaded = {t: load_extract(spark, t, inputs[t], required=USED_COLUMNS.get(t, ())) for t in REPORT_INPUTS}
     used = {t: loaded[t].select(*cols).persist(StorageLevel.MEMORY_AND_DISK) for t, cols in USED_COLUMNS.items()}
+    kept: list[DataFrame] = []
+
+    def keep(stage: DataFrame) -> DataFrame:
+        """Compute ``stage`` now, for this run only."""
+        kept.append(stage.persist(StorageLevel.MEMORY_AND_DISK))
+        stage.count()
+        return stage
+
     rows: list[tuple[str, int]] = []
     failures: dict[str, BaseException] = {}
     try:
-        for folder, build in report_frames(used).items():
+        for folder, build in report_frames(used, keep).items():
             try:
                 write_csv_report(build(), outputs[folder])
                 written = spark.read.option("header", "true").csv(outputs[folder]).count()
@@ -114,7 +126,7 @@ def crash_report_run(
             except Exception as exc:  # keep going; the run fails at the end
                 failures[folder] = exc
     finally:
-        for df in used.values():
+        for df in [*kept, *used.values()]:
             df.unpersist()
     if failures:
         raise ReportRunError(failures)

@@ -114,3 +114,18 @@ def test_equal_zips_go_by_the_value_before_unknown(spark, tmp_path):
     write_csv_report(questions.top_alcohol_zips(units, persons, k=6), str(tmp_path / "zips"))
     lines = {r["line"]: r["fields"] for r in read_csv_report(spark, str(tmp_path / "zips")).collect()}
     assert [lines[i] for i in range(7)] == [["DRVR_ZIP", "no_of_accidents"], [' "x", ', "1"], ["11111", "1"], ["22222", "1"], ["UNKNOWN", "1"], ["ZZ", "1"], ["UNKNOWN", "1"]]
+
+
+def test_speeding_report_computes_its_small_tables_once(spark, small, monkeypatch):
+    leaves = {}
+
+    def write(df, path):
+        leaves[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+        write_csv_report(df, path)
+
+    monkeypatch.setattr(rp, "write_csv_report", write)
+    stored = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs.crash_report_run(spark, small, new_scratch())
+    # Persons, charges and units, and the stored offence states and colours.
+    assert leaves["top_5_vehicle_drivers_with_speed"] == 5
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == stored
